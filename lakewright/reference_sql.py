@@ -1,0 +1,3 @@
+"""DuckDB SQL stating what some jobs return, computed straight from the base tables."""
+
+ORACLE_SQL: dict[str, str] = {}
