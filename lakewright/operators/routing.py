@@ -56,7 +56,7 @@ def has_contract(source: Column, table_name: Column, contracts: Mapping[str, Con
     cond = F.lit(False)
     for c in contracts.values():
         cond = cond | ((source == c.source_type) & (table_name == c.table_name))
-    return cond
+    return F.coalesce(cond, F.lit(False))
 
 
 def topic_route(messages: DataFrame, contracts: Mapping[str, Contract]) -> DataFrame:
