@@ -46,10 +46,19 @@ def coerce_text(v: Column, contract_type: str) -> Column:
     raise ValueError(f"unsupported contract type {contract_type!r}")
 
 
+def wrapper_struct(v: Column) -> Column:
+    """The extended-JSON wrapper fields of a value that looks like an object."""
+    return F.from_json(F.when(v.startswith("{"), v), _WRAPPER_SCHEMA)
+
+
+def unwrap_wrapped(w: Column, v: Column) -> Column:
+    """The inner value of the first wrapper present in `w`, else `v` itself."""
+    return F.coalesce(*[w[k] for k in EXTENDED_JSON_WRAPPERS], v)
+
+
 def unwrap_extended_json(v: Column) -> Column:
     """Replace {"$date": x} and the number wrappers by x; keep other values.
 
     Only values that look like objects are parsed a second time.
     """
-    w = F.from_json(F.when(v.startswith("{"), v), _WRAPPER_SCHEMA)
-    return F.coalesce(*[w[k] for k in EXTENDED_JSON_WRAPPERS], v)
+    return unwrap_wrapped(wrapper_struct(v), v)

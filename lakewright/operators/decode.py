@@ -22,10 +22,11 @@ from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from lakewright.contracts import Contract
 from lakewright.dialects import dialect_of
-from lakewright.functions.coerce import coerce_text, unwrap_extended_json
+from lakewright.functions.coerce import coerce_text, unwrap_wrapped, wrapper_struct
 from lakewright.functions.envelope import integer_text_to_long, key_object_text, mongo_key_id
 from lakewright.functions.timefmt import hour_label, partition_timestamp
 from lakewright.operators.routing import classify, partition_check, topic_prefilter
+from lakewright.operators.stage import compute_once
 
 MESSAGE_ID = ["topic", "partition", "offset"]
 RAW_COLUMNS = ["ts_ms", "op", "before", "after", "source", "_datetime_partition"]
@@ -120,11 +121,16 @@ def decode_table(messages: DataFrame, contract: Contract, contracts: Mapping[str
     df = classify(messages.where(topic_prefilter(contract)), contracts).where(
         (F.col("_source") == contract.source_type) & (F.col("_table_name") == contract.table_name)
     )
-    df = df.withColumn("_image", row_image(contract))
-    parsed = F.from_json(F.col("_image"), _text_schema(contract))
+    df = compute_once(df, _image=row_image(contract))
+    df = compute_once(df, _text=F.from_json(F.col("_image"), _text_schema(contract)))
     if d.fold:
-        parsed = F.struct(*[unwrap_extended_json(parsed[n]).alias(n) for n in contract.field_names])
-    df = df.withColumn("_fields", parsed)
+        df = compute_once(df, _wrapped=F.struct(*[wrapper_struct(F.col("_text")[n]).alias(n) for n in contract.field_names]))
+        fields = F.struct(
+            *[unwrap_wrapped(F.col("_wrapped")[n], F.col("_text")[n]).alias(n) for n in contract.field_names]
+        )
+    else:
+        fields = F.col("_text")
+    df = df.withColumn("_fields", fields)
     if contract.partition:
         src = F.col("_fields")[contract.partition.source_column]
         df = df.withColumn("_reason", partition_check(F.col("_reason"), src))
@@ -135,9 +141,14 @@ def accepted(df: DataFrame) -> DataFrame:
     return df.where(F.col("_reason").isNull())
 
 
-def dedupe_messages(df: DataFrame, with_topic: bool = False) -> DataFrame:
-    """Rows equal in (topic, partition, offset) are one message; keep one copy."""
-    return df.dropDuplicates(MESSAGE_ID if with_topic else ["partition", "offset"])
+def dedupe_messages(df: DataFrame) -> DataFrame:
+    """Rows equal in (topic, partition, offset) are one message; keep one copy.
+
+    Copies of a message are whole copies, so everything decoded from them is
+    equal too and a hash-aggregated distinct (no per-column buffers, no sort)
+    removes them. `df` must carry the message id columns it is unique on.
+    """
+    return df.distinct()
 
 
 # --- Raw lake ----------------------------------------------------------------------

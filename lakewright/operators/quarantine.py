@@ -42,7 +42,7 @@ def rejected_messages(messages: DataFrame, contracts: Mapping[str, Contract]) ->
         classify_all(messages, contracts)
         .where(F.col("_reason").isNotNull())
         .select(*MESSAGE_ID, F.col("_reason").alias("reason"))
-        .dropDuplicates(MESSAGE_ID)
+        .distinct()
     )
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from lakewright.contracts import INGEST_SOURCES, Contract
 from lakewright.functions.coerce import is_numeric_text
 from lakewright.functions.envelope import integer_text_to_long, parse_envelope, parse_source
+from lakewright.operators.stage import compute_once
 
 # Rejection reasons, in the order the checks run.
 REASONS = (
@@ -103,23 +104,24 @@ def classify(messages: DataFrame, contracts: Mapping[str, Contract]) -> DataFram
     :func:`lakewright.operators.decode.row_image` supplies.
     """
     r = route_columns(F.col("topic"))
-    df = messages.select(
-        "*",
-        r["source"].alias("_source"),
-        r["table_name"].alias("_table_name"),
-        parse_envelope(F.col("value")).alias("_env"),
+    df = compute_once(
+        messages,
+        _source=r["source"],
+        _table_name=r["table_name"],
+        _env=parse_envelope(F.col("value")),
     )
     p = F.col("_env.payload")
-    df = df.select(
-        "*",
-        p["op"].alias("_op"),
-        F.lower(p["op"]).alias("_op_lc"),
-        integer_text_to_long(p["ts_ms"]).alias("_conn_ms"),
-        p["before"].alias("_before"),
-        p["after"].alias("_after"),
-        p["patch"].alias("_patch"),
-        p["source"].alias("_source_json"),
-    ).withColumn("_src", parse_source(F.col("_source_json")))
+    df = compute_once(
+        df,
+        _op=p["op"],
+        _op_lc=F.lower(p["op"]),
+        _conn_ms=integer_text_to_long(p["ts_ms"]),
+        _before=p["before"],
+        _after=p["after"],
+        _patch=p["patch"],
+        _source_json=p["source"],
+        _src=parse_source(p["source"]),
+    )
     df = df.withColumn("_event_ms", integer_text_to_long(F.col("_src.ts_ms")))
 
     env = F.col("_env")

@@ -29,9 +29,24 @@ MESSAGE_COLUMNS = MESSAGE_SCHEMA.fieldNames()
 DAILY_RANGE_MS = (24 * 60 + 15) * 60 * 1000
 
 
+def spread_input(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer splits than cores before CPU-heavy JSON parsing.
+
+    A large input already has many splits and is left alone (no shuffle); a
+    small dump stored as one big row group would otherwise be parsed by a
+    single task. Parsing steps emit their results through generators (see
+    :mod:`lakewright.operators.stage`), so filters on parsed fields stay after
+    the spread.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
     """Messages from a Parquet dump with the broker reader's columns."""
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(path)
+    return spread_input(spark.read.schema(MESSAGE_SCHEMA).parquet(path))
 
 
 def in_broker_range(messages: DataFrame, start: datetime | str, end: datetime | str) -> DataFrame:
@@ -51,7 +66,8 @@ def change_range_scan(
 ) -> DataFrame:
     """One topic's messages between two broker times, each message once."""
     scoped = in_broker_range(messages.where(F.col("topic") == topic), start, end)
-    return scoped.dropDuplicates(["topic", "partition", "offset"]).select(*MESSAGE_COLUMNS)
+    # Rows equal in (topic, partition, offset) are whole copies: a hash distinct keeps one.
+    return scoped.select(*MESSAGE_COLUMNS).distinct()
 
 
 def read_kafka_range(

@@ -34,6 +34,7 @@ from lakewright.functions.timefmt import expiry_cutoff_ms, second_timestamp, utc
 from lakewright.operators.decode import MESSAGE_ID, accepted, curated_columns, decode_table
 from lakewright.operators.routing import REASONS
 from lakewright.operators.quarantine import rejected_messages
+from lakewright.sources.messages import spread_input
 
 DAY = "_ts_day"
 BATCH = "_batch_id"
@@ -150,9 +151,6 @@ def expire_log(spark: SparkSession, root: str, contract: Contract, now: datetime
     return day
 
 
-SPARK_TYPE_NAMES = {"INTEGER": "bigint", "DOUBLE": "double", "STRING": "string", "BOOLEAN": "boolean", "DECIMAL": "decimal(38,9)"}
-
-
 def evolve_log_schema(
     spark: SparkSession, root: str, contract: Contract
 ) -> list[tuple[str, str, str, str]]:
@@ -209,7 +207,7 @@ def process_batch(
 ) -> None:
     """Write one micro-batch: per-table logs, quarantine and counters, idempotently."""
     spark = batch.sparkSession
-    batch = batch.persist()
+    batch = spread_input(batch).persist()
     try:
         counts: list[tuple[str, str, int]] = []
         for contract in contracts.values():

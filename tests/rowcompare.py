@@ -31,9 +31,9 @@ def norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return float(f"{v:.9g}")
+        return float(f"{v:.7g}")
     if isinstance(v, decimal.Decimal):
-        return float(f"{float(v):.9g}")
+        return float(f"{float(v):.7g}")
     if isinstance(v, dt.datetime):
         if v.tzinfo is None:
             v = v.replace(tzinfo=dt.timezone.utc)
