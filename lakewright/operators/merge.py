@@ -8,7 +8,7 @@ its last non-null value, again as one partial/final aggregate.
 
 The merge never shuffles the snapshot when the day's changed keys are few:
 the net changes are computed from the changes alone, checkpointed, counted,
-and, below a row bound, broadcast as the key set that splits the snapshot into
+and, below a size bound, broadcast as the key set that splits the snapshot into
 unchanged rows (map-side anti join) and changed rows. Above the bound the same
 plan runs with shuffle joins.
 """
@@ -21,8 +21,26 @@ from lakewright.contracts import Contract
 from lakewright.dialects import Dialect, dialect_of
 from lakewright.session import cut_lineage
 
-# Changed-key sets up to this many rows are broadcast to the snapshot scan.
-BROADCAST_KEY_ROWS = 2_000_000
+# Changed-key sets estimated up to this size are broadcast to the snapshot scan.
+BROADCAST_KEY_BYTES = 128 * 1024 * 1024
+
+
+def _key_bytes(df: DataFrame, keys: list[str]) -> int:
+    """Rough bytes per key row in a broadcast hash relation."""
+    widths = {"bigint": 8, "int": 4, "double": 8, "boolean": 1, "timestamp": 8, "date": 4}
+    types = dict(df.dtypes)
+    return 16 + sum(widths.get(types[k], 64) for k in keys)
+
+
+def _bounded_broadcast(key_set: DataFrame, keys: list[str], limit_bytes: int) -> DataFrame:
+    """Broadcast the key set only when its counted size is within `limit_bytes`.
+
+    `key_set` is checkpointed, so counting it reads stored rows only. Above the
+    bound the joins that use it shuffle instead.
+    """
+    if key_set.count() * _key_bytes(key_set, keys) <= limit_bytes:
+        return F.broadcast(key_set)
+    return key_set
 
 
 def _order(dialect: Dialect, time_col: str, rank: Column | None = None) -> list[Column]:
@@ -81,7 +99,7 @@ def fold_per_key(
 
 
 def net_changes(changes: DataFrame, contract: Contract, time_col: str = "_ts_ms") -> DataFrame:
-    """The day's net change per key (W1-W4): whole last row, or a fold for MongoDB."""
+    """The day's net change per key: whole last row, or a column fold for MongoDB."""
     d = dialect_of(contract.source_type)
     cols = contract.snapshot_columns
     fn = fold_per_key if d.fold else latest_per_key
@@ -117,7 +135,7 @@ def overlay(
     changes: DataFrame,
     contract: Contract,
     time_col: str = "_ts_ms",
-    broadcast_key_rows: int = BROADCAST_KEY_ROWS,
+    broadcast_key_bytes: int = BROADCAST_KEY_BYTES,
 ) -> DataFrame:
     """Snapshot overlaid with changes: one row per key, any change beating the snapshot.
 
@@ -132,14 +150,12 @@ def overlay(
 
     if not d.fold:
         changed = cut_lineage(latest_per_key(ranked, keys, cols, d, time_col=time_col, rank_col="_rank"))
-        key_set = changed.select(*keys)
-        if changed.count() <= broadcast_key_rows:
-            key_set = F.broadcast(key_set)
+        key_set = _bounded_broadcast(changed.select(*keys), keys, broadcast_key_bytes)
         unchanged = snapshot.select(*cols).join(key_set, keys, "left_anti")
         return unchanged.unionByName(changed)
 
     change_keys = cut_lineage(ranked.select(*keys).distinct())
-    key_set = F.broadcast(change_keys) if change_keys.count() <= broadcast_key_rows else change_keys
+    key_set = _bounded_broadcast(change_keys, keys, broadcast_key_bytes)
     base = snapshot.select(*cols)
     unchanged = base.join(key_set, keys, "left_anti")
     touched = _as_ranked(base.join(key_set, keys, "left_semi"), contract, time_col)
@@ -154,7 +170,7 @@ def snapshot_merge(
     changes: DataFrame | None,
     contract: Contract,
     bootstrap: bool = False,
-    broadcast_key_rows: int = BROADCAST_KEY_ROWS,
+    broadcast_key_bytes: int = BROADCAST_KEY_BYTES,
 ) -> DataFrame:
     """Upsert: yesterday's snapshot plus the day's typed changes gives today's snapshot.
 
@@ -172,4 +188,4 @@ def snapshot_merge(
         return net_changes(changes, contract)
     if changes is None:
         return snapshot.select(*contract.snapshot_columns)
-    return overlay(snapshot, changes, contract, broadcast_key_rows=broadcast_key_rows)
+    return overlay(snapshot, changes, contract, broadcast_key_bytes=broadcast_key_bytes)
