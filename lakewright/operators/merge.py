@@ -43,6 +43,16 @@ def _bounded_broadcast(key_set: DataFrame, keys: list[str], limit_bytes: int) ->
     return key_set
 
 
+def _key_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Semi or anti join on keys where NULL equals NULL, as in the top-1 grouping.
+
+    Spark plans null-safe equality as ordinary hash-join keys.
+    """
+    r = right.select(*[F.col(k).alias(f"_k_{k}") for k in keys])
+    cond = [left[k].eqNullSafe(r[f"_k_{k}"]) for k in keys]
+    return left.join(r, cond, how)
+
+
 def _order(dialect: Dialect, time_col: str, rank: Column | None = None) -> list[Column]:
     lead = [rank] if rank is not None else [F.lit(1)]
     return lead + [F.col(time_col)] + dialect.order_columns()
@@ -151,14 +161,14 @@ def overlay(
     if not d.fold:
         changed = cut_lineage(latest_per_key(ranked, keys, cols, d, time_col=time_col, rank_col="_rank"))
         key_set = _bounded_broadcast(changed.select(*keys), keys, broadcast_key_bytes)
-        unchanged = snapshot.select(*cols).join(key_set, keys, "left_anti")
+        unchanged = _key_join(snapshot.select(*cols), key_set, keys, "left_anti")
         return unchanged.unionByName(changed)
 
     change_keys = cut_lineage(ranked.select(*keys).distinct())
     key_set = _bounded_broadcast(change_keys, keys, broadcast_key_bytes)
     base = snapshot.select(*cols)
-    unchanged = base.join(key_set, keys, "left_anti")
-    touched = _as_ranked(base.join(key_set, keys, "left_semi"), contract, time_col)
+    unchanged = _key_join(base, key_set, keys, "left_anti")
+    touched = _as_ranked(_key_join(base, key_set, keys, "left_semi"), contract, time_col)
     folded = fold_per_key(
         ranked.unionByName(touched), keys, cols, d, time_col=time_col, rank_col="_rank"
     )
