@@ -29,6 +29,7 @@ from lakewright.sources.audit import audit_append
 from lakewright.sources.lake import lake_append, lake_path
 from lakewright.sources.messages import daily_range, in_broker_range
 from lakewright.sources.snapshots import snapshot_path, snapshot_publish, snapshot_scan
+from lakewright.sources.tables import path_exists
 
 
 class RunFailed(RuntimeError):
@@ -49,13 +50,6 @@ class DailyRun:
     max_workers: int = 2
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(p))
-
-
 def next_day(run_date: str) -> str:
     return (date.fromisoformat(run_date) + timedelta(days=1)).isoformat()
 

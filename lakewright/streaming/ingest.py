@@ -22,7 +22,9 @@ watermark.
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, functions as F, types as T
@@ -35,6 +37,7 @@ from lakewright.operators.decode import MESSAGE_ID, accepted, curated_columns, d
 from lakewright.operators.routing import REASONS
 from lakewright.operators.quarantine import rejected_messages
 from lakewright.sources.messages import spread_input
+from lakewright.sources.tables import path_exists
 
 DAY = "_ts_day"
 BATCH = "_batch_id"
@@ -69,13 +72,20 @@ def log_schema(contract: Contract) -> T.StructType:
     return T.StructType(fields)
 
 
-def log_rows(decoded: DataFrame, contract: Contract, cutoff_ms: int, write_time: Column | None = None) -> DataFrame:
-    """Accepted changes of one table, after `cutoff_ms`, as change-log rows."""
-    kept = accepted(decoded).where(F.col("_event_ms") > F.lit(cutoff_ms))
-    typed = [c for c in curated_columns(contract)]
+def log_rows(
+    decoded: DataFrame,
+    contract: Contract,
+    cutoff_ms: int | None,
+    write_time: Column | None = None,
+    extra: tuple[str, ...] = (),
+) -> DataFrame:
+    """Accepted changes of one table as change-log rows; with `cutoff_ms`, only later ones."""
+    kept = accepted(decoded)
+    if cutoff_ms is not None:
+        kept = kept.where(F.col("_event_ms") > F.lit(cutoff_ms))
     ts = write_time if write_time is not None else F.current_timestamp()
     rows = kept.select(
-        *typed,
+        *curated_columns(contract),
         F.col("_op_lc").alias("_op"),
         second_timestamp(F.col("_event_ms")).alias("_ts_partition"),
         F.lit(contract.table_name).alias("_table_name"),
@@ -84,6 +94,7 @@ def log_rows(decoded: DataFrame, contract: Contract, cutoff_ms: int, write_time:
         "partition",
         "offset",
         *LOG_STORED,
+        *extra,
     ).drop("_ts_ms")
     return rows.withColumn(DAY, utc_day(F.col("_ts_partition")))
 
@@ -99,10 +110,9 @@ def _write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def _read_text(spark: SparkSession, path: str) -> str | None:
-    try:
-        rows = spark.read.text(path).limit(1).collect()
-    except Exception:
+    if not path_exists(spark, path):
         return None
+    rows = spark.read.text(path).limit(1).collect()
     return rows[0]["value"] if rows else None
 
 
@@ -198,28 +208,49 @@ def _write_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> Non
     )
 
 
+def _log_write(
+    batch: DataFrame, batch_id: int, contract: Contract, contracts: Mapping[str, Contract], root: str, cutoff_ms: int
+) -> tuple[str, str, int]:
+    decoded = decode_table(batch, contract, contracts).withColumn(
+        "_expired", F.col("_event_ms") <= F.lit(cutoff_ms)
+    )
+    # One file per event day per batch: a micro-batch is small, many files per day are not.
+    # Expired rows are counted after that shuffle, then dropped.
+    rows = log_rows(decoded, contract, None, extra=("_expired",)).repartition(DAY)
+    obs = Observation(f"expired_{contract.table_name}_{batch_id}_{uuid.uuid4().hex}")
+    kept = (
+        rows.observe(obs, F.count_if(F.col("_expired")).alias("expired"))
+        .where(~F.col("_expired"))
+        .drop("_expired")
+        .withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+    )
+    _write_partitioned(kept, log_path(root, contract), [DAY, BATCH])
+    return (contract.table_name, "expired", int(obs.get.get("expired", 0)))
+
+
 def process_batch(
     batch: DataFrame,
     batch_id: int,
     contracts: Mapping[str, Contract],
     root: str,
     cutoff_ms: int,
+    max_workers: int = 4,
 ) -> None:
-    """Write one micro-batch: per-table logs, quarantine and counters, idempotently."""
+    """Write one micro-batch: per-table logs, quarantine and counters, idempotently.
+
+    The tables' logs are written concurrently (each is its own Spark job over
+    the cached batch). A batch without rows writes nothing.
+    """
     spark = batch.sparkSession
     batch = spread_input(batch).persist()
     try:
-        counts: list[tuple[str, str, int]] = []
-        for contract in contracts.values():
-            decoded = decode_table(batch, contract, contracts)
-            obs = Observation(f"expired_{contract.table_name}_{batch_id}")
-            good = accepted(decoded).observe(
-                obs, F.count_if(F.col("_event_ms") <= F.lit(cutoff_ms)).alias("expired")
+        if batch.isEmpty():
+            return
+        with ThreadPoolExecutor(max_workers=max(1, max_workers)) as pool:
+            counts = list(
+                pool.map(lambda c: _log_write(batch, batch_id, c, contracts, root, cutoff_ms), contracts.values())
             )
-            rows = log_rows(good, contract, cutoff_ms).withColumn(BATCH, F.lit(batch_id).cast("bigint"))
-            _write_partitioned(rows, log_path(root, contract), [DAY, BATCH])
-            counts.append((contract.table_name, "expired", int(obs.get.get("expired", 0))))
-        rej_obs = Observation(f"rejected_{batch_id}")
+        rej_obs = Observation(f"rejected_{batch_id}_{uuid.uuid4().hex}")
         rejected = rejected_messages(batch, contracts).observe(
             rej_obs, *[F.count_if(F.col("reason") == r).alias(r) for r in REASONS]
         )
@@ -228,6 +259,7 @@ def process_batch(
         counters = spark.createDataFrame(counts, "table_name string, kind string, rows bigint").withColumn(
             BATCH, F.lit(batch_id).cast("bigint")
         )
+        # A handful of counter rows per batch: one file.
         _write_partitioned(counters.coalesce(1), f"{root}/_counters", [BATCH])
     finally:
         batch.unpersist()
