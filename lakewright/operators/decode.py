@@ -85,6 +85,41 @@ def flatten_patch(patch: Column, id_text: Column) -> Column:
     return F.to_json(with_id)
 
 
+def _object_text(text: Column) -> Column:
+    """`text` when it is a JSON object's text, else NULL."""
+    return F.when(F.trim(text).startswith("{"), F.trim(text))
+
+
+def _body(obj_text: Column) -> Column:
+    """The members of an object's text without its braces; NULL when empty."""
+    inner = F.trim(F.substring(obj_text, F.lit(2), F.length(obj_text) - 2))
+    return F.when(inner != "", inner)
+
+
+def patch_image(patch: Column, id_text: Column) -> Column:
+    """The update patch as the row image the contract's fields are read from.
+
+    The chosen object bodies are joined as text in the order they apply
+    (``diff.u`` then ``diff.i``), then ``_id`` from the key. Reading it with
+    ``from_json`` keeps the last of repeated names, so ``diff.i`` overrides
+    ``diff.u`` and the key's id replaces any ``_id``. Values keep their text
+    as sent, nested objects included.
+    """
+    set_obj = _object_text(F.get_json_object(patch, "$['$set']"))
+    u_obj = _object_text(F.get_json_object(patch, "$.diff.u"))
+    i_obj = _object_text(F.get_json_object(patch, "$.diff.i"))
+    whole = F.when(F.json_object_keys(patch).isNotNull(), F.trim(patch))
+    bodies = (
+        F.when(set_obj.isNotNull(), F.array(_body(set_obj)))
+        .when(u_obj.isNotNull() & i_obj.isNotNull(), F.array(_body(u_obj), _body(i_obj)))
+        .when(u_obj.isNotNull(), F.array(_body(u_obj)))
+        .when(i_obj.isNotNull(), F.array(_body(i_obj)))
+        .otherwise(F.array(_body(whole)))
+    )
+    members = F.array_compact(F.concat(bodies, F.array(F.concat(F.lit('"_id":'), id_text))))
+    return F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}"))
+
+
 def mongo_delete_image(id_text: Column) -> Column:
     return F.to_json(F.struct(F.try_parse_json(id_text).alias("_id")))
 
@@ -99,7 +134,7 @@ def row_image(contract: Contract) -> Column:
         ident = mongo_key_id(F.col("key"))
         return (
             F.when(op.isin("r", "c"), F.col("_after"))
-            .when(op == "u", flatten_patch(F.col("_patch"), ident))
+            .when(op == "u", patch_image(F.col("_patch"), ident))
             .when(op == "d", mongo_delete_image(ident))
         )
     if d.delete_image == "key":
@@ -156,7 +191,14 @@ def dedupe_messages(df: DataFrame) -> DataFrame:
 def raw_columns(contract: Contract) -> list[Column]:
     d = dialect_of(contract.source_type)
     before = F.col("_before") if d.delete_image == "before" else F.lit(None).cast("string")
-    after = F.col("_image") if d.source in ("POSTGRESQL", "MONGODB") else F.col("_after")
+    if d.source == "MONGODB":
+        # The raw lake keeps the flattened patch as one clean document.
+        ident = mongo_key_id(F.col("key"))
+        after = F.when(F.col("_op_lc") == "u", flatten_patch(F.col("_patch"), ident)).otherwise(F.col("_image"))
+    elif d.source == "POSTGRESQL":
+        after = F.col("_image")
+    else:
+        after = F.col("_after")
     return [
         F.col("_conn_ms").alias("ts_ms"),
         F.col("_op").alias("op"),

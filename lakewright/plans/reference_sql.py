@@ -462,6 +462,288 @@ SELECT column_name, 'IS_NON_NEGATIVE' AS rule FROM (
 ) WHERE ok
 """
 
+
+# --- MongoDB payments: flattened patches, extended JSON, fold -------------------------
+
+PAYMENTS_FIELDS = [
+    ("_id", "STRING"),
+    ("member_id", "INTEGER"),
+    ("order_id", "INTEGER"),
+    ("fee", "DOUBLE"),
+    ("notes", "STRING"),
+    ("created_at", "INTEGER"),
+    ("updated_at", "INTEGER"),
+]
+
+
+def _unwrapped(doc: str, name: str) -> str:
+    text = f"json_extract_string({doc}, '$.\"{name}\"')"
+    obj = f"CASE WHEN json_valid({text}) AND json_type({text}) = 'OBJECT' THEN {text} END"
+    inner = ", ".join(
+        f"json_extract_string({obj}, '$.\"{k}\"')" for k in ("$date", "$numberInt", "$numberLong", "$numberDecimal")
+    )
+    return f"coalesce({inner}, {text})"
+
+
+def _typed_mongo(doc: str) -> str:
+    out = []
+    for n, k in PAYMENTS_FIELDS:
+        v = _unwrapped(doc, n)
+        expr = _int(v) if k == "INTEGER" else _dbl(v) if k == "DOUBLE" else v
+        out.append(f"{expr} AS {n}")
+    return ",\n    ".join(out)
+
+
+CURATED_PAYMENTS = f"""
+{CLASSIFIED_MESSAGES},
+pay AS (
+  SELECT *,
+    json_extract_string(key, '$.payload.id') AS id_text,
+    CASE WHEN json_valid(json_extract_string(v, '$.payload.patch'))
+         THEN json_extract_string(v, '$.payload.patch') END AS p
+  FROM cls WHERE reason IS NULL AND tname = 'billing_payments' AND source_kind = 'MONGODB'
+),
+parts AS (
+  SELECT *,
+    CASE WHEN json_type(p, '$."$set"') = 'OBJECT' THEN json_extract(p, '$."$set"') END AS set_obj,
+    CASE WHEN json_type(p, '$.diff.u') = 'OBJECT' THEN json_extract(p, '$.diff.u') END AS u_obj,
+    CASE WHEN json_type(p, '$.diff.i') = 'OBJECT' THEN json_extract(p, '$.diff.i') END AS i_obj
+  FROM pay
+),
+docs AS (
+  SELECT *,
+    CASE
+      WHEN op IN ('r', 'c') THEN json_extract_string(v, '$.payload.after')
+      WHEN op = 'u' THEN CAST(json_merge_patch(json_merge_patch(
+          CASE WHEN set_obj IS NOT NULL THEN set_obj
+               WHEN u_obj IS NOT NULL AND i_obj IS NOT NULL THEN json_merge_patch(u_obj, i_obj)
+               WHEN u_obj IS NOT NULL THEN u_obj
+               WHEN i_obj IS NOT NULL THEN i_obj
+               WHEN json_type(p) = 'OBJECT' THEN CAST(p AS JSON)
+               ELSE CAST('{{}}' AS JSON) END,
+          CAST('{{"_id":null}}' AS JSON)), json_object('_id', json(id_text))) AS VARCHAR)
+      WHEN op = 'd' THEN CAST(json_object('_id', json(id_text)) AS VARCHAR)
+    END AS doc
+  FROM parts
+),
+curated_payments AS (
+  SELECT "partition", "offset", "timestamp",
+    {_typed_mongo('doc')},
+    op = 'd' AS _is_deleted,
+    {_TS} AS _ts_ms,
+    {_int("json_extract_string(v, '$.payload.source.ord')")} AS _ord
+  FROM docs
+)
+"""
+
+_PAY_VALUES = [n for n, _ in PAYMENTS_FIELDS if n != "_id"]
+_PAY_OUT = ", ".join(n for n, _ in PAYMENTS_FIELDS) + ", _is_deleted"
+
+
+def _fold(order: str) -> str:
+    cols = ",\n  ".join(f"arg_max({n}, {order}) FILTER (WHERE {n} IS NOT NULL) AS {n}" for n in _PAY_VALUES)
+    return f"{cols},\n  arg_max(_is_deleted, {order}) AS _is_deleted"
+
+
+curate_payments_changes = f"""
+WITH {CURATED_PAYMENTS}
+SELECT "partition", "offset", {_PAY_OUT}, _ts_ms, _ord FROM curated_payments
+"""
+
+fold_payments_changes = f"""
+WITH {CURATED_PAYMENTS}
+SELECT _id,
+  {_fold("{'t': _ts_ms, 'o': coalesce(_ord, -9223372036854775807)}")}
+FROM curated_payments WHERE {_IN_DAY}
+GROUP BY _id
+"""
+
+merge_payments_snapshot = f"""
+WITH {CURATED_PAYMENTS},
+u AS (
+  SELECT {_PAY_OUT}, 1 AS rk, _ts_ms, _ord FROM curated_payments WHERE {_IN_DAY}
+  UNION ALL
+  SELECT {_PAY_OUT}, 0, 0, 0 FROM daily_payments
+)
+SELECT _id,
+  {_fold("{'r': rk, 't': _ts_ms, 'o': coalesce(_ord, -9223372036854775807)}")}
+FROM u GROUP BY _id
+"""
+
+# --- Change logs as the stream keeps them, and the real-time views over them ---------
+
+# Changes at or before UTC midnight of (2026-03-16 09:30 - 2 days) expire.
+_KEPT = "_ts_ms > 1773446400000"
+_SECOND = "floor(_ts_ms / 1000)"
+
+stream_ingest_run = f"""
+WITH {CLASSIFIED_MESSAGES}
+SELECT tname AS _table_name, source_kind AS _source, op AS _op, op = 'd' AS _is_deleted,
+  to_timestamp(floor(CAST(trim(ts_text) AS BIGINT) / 1000)) AS _ts_partition, topic, "partition", "offset"
+FROM cls
+WHERE reason IS NULL AND CAST(trim(ts_text) AS BIGINT) > 1773446400000
+"""
+
+_LOG_IDS = f"(SELECT id FROM curated_orders WHERE {_KEPT} AND id IS NOT NULL)"
+
+unchanged_snapshot_rows = f"""
+WITH {CURATED_ORDERS}
+SELECT id, customer_id, amount, status, is_expired, created_at, updated_at, CAST(NULL AS VARCHAR) AS coupon_code,
+       order_timestamp, _is_deleted
+FROM daily_orders WHERE id NOT IN {_LOG_IDS}
+"""
+
+changed_snapshot_rows = f"""
+WITH {CURATED_ORDERS}
+SELECT id, customer_id, amount, status, is_expired, created_at, updated_at, CAST(NULL AS VARCHAR) AS coupon_code,
+       order_timestamp, _is_deleted
+FROM daily_orders WHERE id IN {_LOG_IDS}
+"""
+
+realtime_orders_view = f"""
+WITH {CURATED_ORDERS},
+u AS (
+  SELECT {_ORDERS_OUT}, 1 AS rk, {_SECOND} AS sec, _file, _pos FROM curated_orders WHERE {_KEPT}
+  UNION ALL
+  SELECT id, customer_id, amount, status, is_expired, created_at, updated_at, CAST(NULL AS VARCHAR),
+         order_timestamp, _is_deleted, 0, NULL, NULL, NULL
+  FROM daily_orders
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY rk DESC, sec DESC NULLS LAST, _file DESC NULLS LAST,
+                                 _pos DESC NULLS LAST) AS rn
+  FROM u
+)
+SELECT {_ORDERS_OUT} FROM ranked WHERE rn = 1
+"""
+
+realtime_members_view = f"""
+WITH {CURATED_MEMBERS},
+u AS (
+  SELECT {_MEMBERS_OUT}, 1 AS rk, {_SECOND} AS sec, _lsn FROM curated_members WHERE {_KEPT}
+  UNION ALL
+  SELECT {_MEMBERS_OUT}, 0, NULL, NULL FROM daily_members
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY rk DESC, sec DESC NULLS LAST, _lsn DESC NULLS LAST) AS rn
+  FROM u
+)
+SELECT {_MEMBERS_OUT} FROM ranked WHERE rn = 1
+"""
+
+realtime_deliveries_view = f"""
+WITH {CURATED_DELIVERIES},
+u AS (
+  SELECT {_DELIVERIES_OUT}, 1 AS rk, {_SECOND} AS sec, _shard_id, _sequence_number
+  FROM curated_deliveries WHERE {_KEPT}
+  UNION ALL
+  SELECT {_DELIVERIES_OUT}, 0, NULL, NULL, NULL FROM daily_deliveries
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY id, order_id ORDER BY rk DESC, sec DESC NULLS LAST,
+                                 _shard_id DESC NULLS LAST, {_SEQ} DESC NULLS LAST) AS rn
+  FROM u
+)
+SELECT {_DELIVERIES_OUT} FROM ranked WHERE rn = 1
+"""
+
+realtime_payments_view = f"""
+WITH {CURATED_PAYMENTS},
+u AS (
+  SELECT {_PAY_OUT}, 1 AS rk, {_SECOND} AS sec, _ord FROM curated_payments WHERE {_KEPT}
+  UNION ALL
+  SELECT {_PAY_OUT}, 0, 0, 0 FROM daily_payments
+)
+SELECT _id,
+  {_fold("{'r': rk, 's': sec, 'o': coalesce(_ord, -9223372036854775807)}")}
+FROM u GROUP BY _id
+"""
+
+# --- Contract rules on the daily tables ------------------------------------------------
+
+
+def _ratio(num: str) -> str:
+    return f"CAST({num} AS DOUBLE) / NULLIF(count(*), 0)"
+
+
+def _uniq(table: str, col: str) -> str:
+    return (
+        f"(SELECT CAST(count(*) FILTER (WHERE n = 1) AS DOUBLE) / NULLIF(sum(n), 0) "
+        f"FROM (SELECT {col}, count(*) AS n FROM {table} WHERE {col} IS NOT NULL GROUP BY {col}))"
+    )
+
+
+def _rule_rows(table: str, contract_table: str, rules: list[tuple[str, str, str]]) -> str:
+    parts = []
+    for col, rule, arg in rules:
+        if rule == "IS_PRIMARY_KEY":
+            u = _uniq(table, col)
+            c = f"(SELECT {_ratio(f'count({col})')} FROM {table})"
+            value = f"least({u}, {c})"
+            passed = f"coalesce({u} = 1 AND {c} = 1, false)"
+        elif rule == "IS_UNIQUE":
+            value = _uniq(table, col)
+            passed = f"coalesce({value} = 1, false)"
+        elif rule == "IS_COMPLETE":
+            value = f"(SELECT {_ratio(f'count({col})')} FROM {table})"
+            passed = f"coalesce({value} = 1, false)"
+        elif rule == "HAS_COMPLETENESS":
+            value = f"(SELECT {_ratio(f'count({col})')} FROM {table})"
+            passed = f"coalesce({value} >= {arg}, false)"
+        elif rule == "IS_NON_NEGATIVE":
+            value = f"(SELECT {_ratio(f'count(*) FILTER (WHERE {col} IS NULL OR {col} >= 0)')} FROM {table})"
+            passed = f"coalesce({value} = 1, false)"
+        else:
+            value = f"(SELECT {_ratio(f'count(*) FILTER (WHERE {col} IS NULL OR {col} IN ({arg}))')} FROM {table})"
+            passed = f"coalesce({value} = 1, false)"
+        parts.append(
+            f"SELECT '{contract_table}' AS table_name, '{col}' AS column_name, '{rule}' AS rule, "
+            f"CAST({value} AS DOUBLE) AS value, {passed} AS passed"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+# The rules of the latest contract versions, per table.
+verify_contract_rules = "\nUNION ALL\n".join(
+    [
+        _rule_rows("daily_orders", "shopdb_orders", [
+            ("id", "IS_PRIMARY_KEY", ""), ("amount", "IS_NON_NEGATIVE", ""), ("amount", "HAS_COMPLETENESS", "0.85"),
+            ("status", "IS_CONTAINED_IN", "'PAID', 'CANCELLED', 'REMITTED', 'PENDING'"),
+            ("created_at", "IS_COMPLETE", "")]),
+        _rule_rows("daily_members", "public_members", [
+            ("id", "IS_PRIMARY_KEY", ""), ("email", "IS_UNIQUE", ""),
+            ("tier", "IS_CONTAINED_IN", "'basic', 'silver', 'gold', 'platinum'")]),
+        _rule_rows("daily_payments", "billing_payments", [
+            ("_id", "IS_PRIMARY_KEY", ""), ("fee", "IS_NON_NEGATIVE", ""), ("fee", "HAS_COMPLETENESS", "0.95")]),
+        _rule_rows("daily_deliveries", "logistics_deliveries", [
+            ("id", "IS_PRIMARY_KEY", ""), ("order_id", "IS_COMPLETE", ""),
+            ("status", "IS_CONTAINED_IN", "'CREATED', 'PICKED', 'IN_TRANSIT', 'DELIVERED', 'RETURNED'"),
+            ("weight_kg", "HAS_COMPLETENESS", "0.9"), ("weight_kg", "IS_NON_NEGATIVE", "")]),
+    ]
+)
+
+suggest_completeness_bound = """
+WITH n AS (SELECT count(*) AS rows_ FROM daily_orders),
+c AS (
+  UNPIVOT (SELECT
+      CAST(count(id) AS DOUBLE) / count(*) AS id, CAST(count(customer_id) AS DOUBLE) / count(*) AS customer_id,
+      CAST(count(amount) AS DOUBLE) / count(*) AS amount, CAST(count(status) AS DOUBLE) / count(*) AS status,
+      CAST(count(is_expired) AS DOUBLE) / count(*) AS is_expired,
+      CAST(count(created_at) AS DOUBLE) / count(*) AS created_at,
+      CAST(count(updated_at) AS DOUBLE) / count(*) AS updated_at,
+      CAST(count(legacy_channel) AS DOUBLE) / count(*) AS legacy_channel,
+      CAST(count(order_timestamp) AS DOUBLE) / count(*) AS order_timestamp,
+      CAST(count(_is_deleted) AS DOUBLE) / count(*) AS _is_deleted
+    FROM daily_orders)
+  ON id, customer_id, amount, status, is_expired, created_at, updated_at, legacy_channel, order_timestamp,
+     _is_deleted
+  INTO NAME column_name VALUE p
+)
+SELECT column_name, 'HAS_COMPLETENESS' AS rule,
+  greatest(0.0, floor(100 * (p - 1.96 * sqrt(p * (1 - p) / rows_))) / 100) AS assertion
+FROM c, n WHERE p > 0.2 AND p < 1
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "change_range_scan": change_range_scan,
     "topic_routing": topic_routing,
@@ -491,4 +773,16 @@ ORACLE_SQL: dict[str, str] = {
     "check_is_primary_key": check_is_primary_key,
     "suggest_complete": suggest_complete,
     "suggest_non_negative": suggest_non_negative,
+    "suggest_completeness_bound": suggest_completeness_bound,
+    "curate_payments_changes": curate_payments_changes,
+    "fold_payments_changes": fold_payments_changes,
+    "merge_payments_snapshot": merge_payments_snapshot,
+    "stream_ingest_run": stream_ingest_run,
+    "unchanged_snapshot_rows": unchanged_snapshot_rows,
+    "changed_snapshot_rows": changed_snapshot_rows,
+    "realtime_orders_view": realtime_orders_view,
+    "realtime_members_view": realtime_members_view,
+    "realtime_deliveries_view": realtime_deliveries_view,
+    "realtime_payments_view": realtime_payments_view,
+    "verify_contract_rules": verify_contract_rules,
 }
