@@ -15,6 +15,8 @@ plan runs with shuffle joins.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from lakewright.contracts import Contract
@@ -146,13 +148,17 @@ def overlay(
     contract: Contract,
     time_col: str = "_ts_ms",
     broadcast_key_bytes: int = BROADCAST_KEY_BYTES,
+    prepare_changed: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Snapshot overlaid with changes: one row per key, any change beating the snapshot.
 
     Whole-row dialects take each changed key's last change; MongoDB folds the
     changes over the key's snapshot row (which ranks first). Keys without
-    changes pass through unchanged. Deleted rows stay, flagged.
+    changes pass through unchanged, in the snapshot's own layout. Deleted rows
+    stay, flagged. `prepare_changed` is applied to the changed rows only (for
+    example to group them by the day they are written to).
     """
+    prep = prepare_changed or (lambda df: df)
     d = dialect_of(contract.source_type)
     keys = list(contract.constraint_keys)
     cols = contract.snapshot_columns
@@ -162,7 +168,7 @@ def overlay(
         changed = cut_lineage(latest_per_key(ranked, keys, cols, d, time_col=time_col, rank_col="_rank"))
         key_set = _bounded_broadcast(changed.select(*keys), keys, broadcast_key_bytes)
         unchanged = _key_join(snapshot.select(*cols), key_set, keys, "left_anti")
-        return unchanged.unionByName(changed)
+        return unchanged.unionByName(prep(changed))
 
     change_keys = cut_lineage(ranked.select(*keys).distinct())
     key_set = _bounded_broadcast(change_keys, keys, broadcast_key_bytes)
@@ -172,7 +178,7 @@ def overlay(
     folded = fold_per_key(
         ranked.unionByName(touched), keys, cols, d, time_col=time_col, rank_col="_rank"
     )
-    return unchanged.unionByName(folded)
+    return unchanged.unionByName(prep(folded))
 
 
 def snapshot_merge(
@@ -181,6 +187,7 @@ def snapshot_merge(
     contract: Contract,
     bootstrap: bool = False,
     broadcast_key_bytes: int = BROADCAST_KEY_BYTES,
+    prepare_changed: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Upsert: yesterday's snapshot plus the day's typed changes gives today's snapshot.
 
@@ -195,7 +202,10 @@ def snapshot_merge(
             )
         if changes is None:
             raise ValueError("a bootstrap run needs changes")
-        return net_changes(changes, contract)
+        merged = net_changes(changes, contract)
+        return prepare_changed(merged) if prepare_changed else merged
     if changes is None:
         return snapshot.select(*contract.snapshot_columns)
-    return overlay(snapshot, changes, contract, broadcast_key_bytes=broadcast_key_bytes)
+    return overlay(
+        snapshot, changes, contract, broadcast_key_bytes=broadcast_key_bytes, prepare_changed=prepare_changed
+    )

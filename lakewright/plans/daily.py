@@ -28,7 +28,7 @@ from lakewright.operators.quarantine import rejected_messages
 from lakewright.sources.audit import audit_append
 from lakewright.sources.lake import lake_append, lake_path
 from lakewright.sources.messages import daily_range, in_broker_range
-from lakewright.sources.snapshots import snapshot_path, snapshot_publish, snapshot_scan
+from lakewright.sources.snapshots import DAY_COLUMN, group_by_day, snapshot_path, snapshot_publish, snapshot_scan
 from lakewright.sources.tables import path_exists
 
 
@@ -58,14 +58,36 @@ def _now() -> datetime:
     return datetime.now(timezone.utc)
 
 
-def snapshot_source(spark: SparkSession, run: DailyRun, contract: Contract, run_date: str) -> DataFrame | None:
+# A day-partitioned snapshot with more files than this per day is compacted on publish.
+MAX_FILES_PER_DAY = 4
+
+
+def _laid_out_by_day(snapshot: DataFrame) -> bool:
+    """Whether the snapshot's files are grouped by day, with few files per day.
+
+    Uses the file listing Spark already holds for planning; no data is read.
+    """
+    files = snapshot.inputFiles()
+    days = {f.split(f"/{DAY_COLUMN}=")[1].split("/")[0] for f in files if f"/{DAY_COLUMN}=" in f}
+    return bool(days) and len(files) <= MAX_FILES_PER_DAY * len(days)
+
+
+def snapshot_source(
+    spark: SparkSession, run: DailyRun, contract: Contract, run_date: str
+) -> tuple[DataFrame | None, bool]:
+    """Snapshot D, and whether it is laid out by day with few files per day.
+
+    Such a snapshot is published without shuffling its unchanged rows; any
+    other is rebalanced by day, which also compacts accumulated files.
+    """
     pooled = snapshot_path(run.pool, contract, run_date)
     if path_exists(spark, pooled):
-        return snapshot_scan(spark, pooled, contract)
+        snapshot = snapshot_scan(spark, pooled, contract)
+        return snapshot, contract.partition is not None and _laid_out_by_day(snapshot)
     base = run.base_snapshots.get(contract.table_name)
     if base and path_exists(spark, base):
-        return snapshot_scan(spark, base, contract)
-    return None
+        return snapshot_scan(spark, base, contract), False
+    return None, False
 
 
 def run_table(
@@ -77,7 +99,7 @@ def run_table(
     run_date: str,
 ) -> str:
     """Archive, decode, merge and publish one table; returns the published path."""
-    snapshot = snapshot_source(spark, run, contract, run_date)
+    snapshot, laid_out = snapshot_source(spark, run, contract, run_date)
     if snapshot is None and not run.bootstrap:
         raise FileNotFoundError(
             f"no snapshot {run_date} for {contract.table_name}; run with bootstrap for a first run"
@@ -86,6 +108,13 @@ def run_table(
     try:
         lake_append(raw_changes(decoded, contract).drop("partition", "offset"), lake_path(run.lake, contract))
         changes = curate(decoded, contract)
+        if laid_out:
+            # Unchanged rows keep the layout they were read in; only changed rows move.
+            merged = snapshot_merge(
+                snapshot, changes, contract, bootstrap=run.bootstrap,
+                prepare_changed=lambda rows: group_by_day(rows, contract),
+            )
+            return snapshot_publish(merged, run.pool, contract, next_day(run_date), rebalance=False)
         merged = snapshot_merge(snapshot, changes, contract, bootstrap=run.bootstrap)
         return snapshot_publish(merged, run.pool, contract, next_day(run_date))
     finally:

@@ -33,20 +33,35 @@ def snapshot_scan(spark: SparkSession, path: str, contract: Contract) -> DataFra
     return df.select(*contract.snapshot_columns)
 
 
-def with_layout(snapshot: DataFrame, contract: Contract) -> tuple[DataFrame, list[str]]:
+def partition_day(contract: Contract):
+    """The day bucket of the contract's partition column (NULL stays NULL)."""
+    return utc_day(F.col(contract.partition.partition_column)).cast("string")
+
+
+def group_by_day(rows: DataFrame, contract: Contract) -> DataFrame:
+    """Bring rows of one partition day together, so each day gets few files."""
+    if not contract.partition:
+        return rows
+    return rows.repartition(partition_day(contract))
+
+
+def with_layout(snapshot: DataFrame, contract: Contract, rebalance: bool = True) -> tuple[DataFrame, list[str]]:
     """Add the day bucket of the contract's partition column; sort by clustering columns.
 
-    Returns the frame and the partition columns to write by. Rows are
-    rebalanced by day (AQE splits a skewed day) and sorted by day and the
-    clustered columns within each task, so Parquet min/max statistics let
-    readers skip row groups when filtering on a clustered column.
+    Returns the frame and the partition columns to write by. With `rebalance`,
+    rows are shuffled by day first (AQE splits a skewed day); without it each
+    task writes the days it holds, which suits input already laid out by day.
+    Rows are sorted by day and the clustered columns within each task, so
+    Parquet min/max statistics let readers skip row groups when filtering on a
+    clustered column.
     """
     part_cols: list[str] = []
     df = snapshot
     if contract.partition:
-        df = df.withColumn(DAY_COLUMN, utc_day(F.col(contract.partition.partition_column)).cast("string"))
+        df = df.withColumn(DAY_COLUMN, partition_day(contract))
         part_cols = [DAY_COLUMN]
-        df = df.hint("rebalance", DAY_COLUMN)
+        if rebalance:
+            df = df.hint("rebalance", DAY_COLUMN)
     sort_cols = part_cols + list(contract.clustered_columns)
     if sort_cols:
         df = df.sortWithinPartitions(*sort_cols)
@@ -59,11 +74,18 @@ def snapshot_publish(
     contract: Contract,
     date: str,
     write_time: datetime | None = None,
+    rebalance: bool = True,
 ) -> str:
-    """Write the snapshot for `date` with an audit time, replacing that date's files."""
+    """Write the snapshot for `date` with an audit time, replacing that date's files.
+
+    Pass ``rebalance=False`` when the rows already arrive grouped by day (an
+    unchanged part read from a day-partitioned snapshot plus changed rows
+    grouped with :func:`group_by_day`): the snapshot is then written without
+    a shuffle of its unchanged rows.
+    """
     ts = F.lit(write_time).cast("timestamp") if write_time else F.current_timestamp()
     out = snapshot.select(*contract.snapshot_columns).withColumn(AUDIT_COLUMN, ts)
-    laid, parts = with_layout(out, contract)
+    laid, parts = with_layout(out, contract, rebalance=rebalance)
     path = snapshot_path(pool, contract, date)
     writer = laid.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if parts:
