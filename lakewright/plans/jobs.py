@@ -50,7 +50,14 @@ from lakewright.sources.messages import (
 )
 from lakewright.sources.snapshots import read_published, snapshot_path, snapshot_publish, snapshot_scan
 from lakewright.sources.tables import read_table, table_path
-from lakewright.streaming.ingest import evolve_log_schema, expire_log, log_columns, read_log, start_ingest
+from lakewright.streaming.ingest import (
+    evolve_log_schema,
+    expire_log,
+    log_columns,
+    read_counters,
+    read_log,
+    start_ingest,
+)
 
 # The run these tables describe.
 RUN_DATE = "2026-03-14"
@@ -615,6 +622,12 @@ def stream_ingest_run(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+def stream_rejection_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages the ingest rejected, per reason, and changes it dropped as expired, per table."""
+    root, _ = ingest(spark, folder)
+    return read_counters(spark, root).where(F.col("rows") > 0)
+
+
 def stream_log_retention(
     spark: SparkSession, folder: str, now: str = RETENTION_CLOCK, expiry_ms: int = EXPIRY_MS
 ) -> DataFrame:

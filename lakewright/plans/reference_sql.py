@@ -576,6 +576,14 @@ FROM u GROUP BY _id
 _KEPT = "_ts_ms > 1773446400000"
 _SECOND = "floor(_ts_ms / 1000)"
 
+stream_rejection_counts = f"""
+WITH {CLASSIFIED_MESSAGES}
+SELECT '*' AS table_name, reason AS kind, count(*) AS "rows" FROM cls WHERE reason IS NOT NULL GROUP BY reason
+UNION ALL
+SELECT tname, 'expired', count(*) FROM cls
+WHERE reason IS NULL AND CAST(trim(ts_text) AS BIGINT) <= 1773446400000 GROUP BY tname
+"""
+
 stream_ingest_run = f"""
 WITH {CLASSIFIED_MESSAGES}
 SELECT tname AS _table_name, source_kind AS _source, op AS _op, op = 'd' AS _is_deleted,
@@ -778,6 +786,7 @@ ORACLE_SQL: dict[str, str] = {
     "fold_payments_changes": fold_payments_changes,
     "merge_payments_snapshot": merge_payments_snapshot,
     "stream_ingest_run": stream_ingest_run,
+    "stream_rejection_counts": stream_rejection_counts,
     "unchanged_snapshot_rows": unchanged_snapshot_rows,
     "changed_snapshot_rows": changed_snapshot_rows,
     "realtime_orders_view": realtime_orders_view,

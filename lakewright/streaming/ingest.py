@@ -183,7 +183,7 @@ def evolve_log_schema(
     out = []
     new_schema = {f.name: f.dataType.simpleString() for f in log_schema(contract).fields}
     old_schema = {f.name: f.dataType.simpleString() for f in log_schema(old).fields}
-    hidden = {DAY, BATCH, *LOG_STORED}
+    hidden = {DAY, BATCH, "partition", "offset", *LOG_STORED}  # message ids, not table columns
     for name, dtype in old_schema.items():
         if name in hidden:
             continue
