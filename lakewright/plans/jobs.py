@@ -38,7 +38,7 @@ from lakewright.operators.quarantine import rejected_messages
 from lakewright.operators.realtime import changed_rows, publish_view, realtime_view, unchanged_rows
 from lakewright.operators.routing import topic_route
 from lakewright.functions.envelope import mongo_key_id
-from lakewright.plans.daily import DailyRun, daily_pipeline
+from lakewright.plans.daily import DailyRun, daily_pipeline, next_day
 from lakewright.plans.validation import ValidationRun, validation_pipeline
 from lakewright.session import work_dir
 from lakewright.sources.lake import lake_append, lake_path, read_lake
@@ -51,6 +51,7 @@ from lakewright.sources.messages import (
 from lakewright.sources.snapshots import read_published, snapshot_path, snapshot_publish, snapshot_scan
 from lakewright.sources.tables import read_table, table_path
 from lakewright.streaming.ingest import (
+    create_log_table,
     evolve_log_schema,
     expire_log,
     log_columns,
@@ -325,14 +326,15 @@ def live_order_status_totals(spark: SparkSession, folder: str, run_date: str = R
 
 
 def snapshot_publish_orders(spark: SparkSession, folder: str, run_date: str = RUN_DATE) -> DataFrame:
-    """Publish the merged orders snapshot for the next day, partitioned by order day."""
-    from lakewright.plans.daily import next_day
+    """Publish the merged orders snapshot for the next day, partitioned by order day.
 
+    The daily orders view is pointed at the published date.
+    """
     c = _contracts(spark, folder)[ORDERS]
     pool = work_dir(spark, "pool")
     merged = merge_orders_snapshot(spark, folder, run_date)
     path = snapshot_publish(merged, pool, c, next_day(run_date))
-    return read_published(spark, path, c)
+    return publish_view(spark, f"daily_{c.table_name}", read_published(spark, path, c))
 
 
 # --- Daily runs ----------------------------------------------------------------------------
@@ -372,8 +374,6 @@ def daily_snapshot_backfill(
     group: str = BACKFILL_GROUP,
 ) -> DataFrame:
     """Run the batch day by day; returns the orders snapshot after the last day."""
-    from lakewright.plans.daily import next_day
-
     run = _daily_run(spark, folder)
     contracts = _contracts(spark, folder)
     msgs = _messages(spark, folder)
@@ -644,8 +644,6 @@ def stream_schema_evolve(spark: SparkSession, folder: str) -> DataFrame:
     latest = load_contracts(contracts_df)
     root = work_dir(spark, "evolve")
     rows = []
-    from lakewright.streaming.ingest import create_log_table
-
     for name in sorted(latest):
         versions = contract_versions(contracts_df, name)
         create_log_table(spark, root, versions[0])

@@ -104,14 +104,23 @@ def read_message_stream(
 
 
 def read_kafka_stream(
-    spark: SparkSession, bootstrap_servers: str, topics: list[str], starting_offsets: str = "latest"
+    spark: SparkSession,
+    bootstrap_servers: str,
+    topics: list[str],
+    starting_offsets: str = "latest",
+    max_offsets_per_trigger: int = 5_000_000,
 ) -> DataFrame:
-    """Messages of many topics from Kafka, without end (resumes from the checkpoint)."""
+    """Messages of many topics from Kafka, without end (resumes from the checkpoint).
+
+    Each micro-batch is bounded to `max_offsets_per_trigger` messages, so a
+    catch-up after downtime runs as several batches that each fit in memory.
+    """
     return (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", ",".join(topics))
         .option("startingOffsets", starting_offsets)
+        .option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
         .load()
         .select(
             F.col("key").cast("string"),
