@@ -77,7 +77,7 @@ class Contract:
     def field_names(self) -> list[str]:
         return [f.name for f in self.fields]
 
-    def field(self, name: str) -> Field:
+    def get_field(self, name: str) -> Field:
         for f in self.fields:
             if f.name == name:
                 return f

@@ -276,10 +276,14 @@ def start_ingest(
     processing_time: str | None = None,
     dedupe_horizon: str = "2 days",
 ) -> StreamingQuery:
-    """Start the ingest query; with `available_now` it stops when the input is drained."""
+    """Start the ingest query; with `available_now` it stops when the input is drained.
+
+    Each table's log is first created from its contract, or brought in line
+    with a changed contract (a field whose type changed stops the start).
+    """
     spark = stream.sparkSession
     for contract in contracts.values():
-        create_log_table(spark, root, contract)
+        evolve_log_schema(spark, root, contract)
     cutoff = expiry_cutoff_ms(now, expiry_ms)
     deduped = stream.withWatermark("timestamp", dedupe_horizon).dropDuplicatesWithinWatermark(MESSAGE_ID)
     writer = deduped.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
