@@ -2,8 +2,8 @@
 
 Catalyst pushes a filter through a projection by inlining the projected
 expressions into the filter condition. For a column parsed from JSON, a
-filter on one of its fields would then parse the message again (once per
-reference), and the projection parses it once more. Columns produced by a
+filter on one of its fields would then parse the message again (once for
+every use), and the projection parses it once more. Columns produced by a
 generator are not inlined: a filter that uses them stays above the generator.
 So each parsing step emits its results through ``inline(array(struct(...)))``,
 a one-row generator that runs inside whole-stage code generation.
