@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from lakewright.contracts import Contract
 from lakewright.operators.decode import MESSAGE_ID, row_image
-from lakewright.operators.routing import classify, partition_check
+from lakewright.operators.routing import classify, has_contract, partition_check, route_columns
 
 
 def _partition_source_text(contracts: Mapping[str, Contract]) -> Column | None:
@@ -46,5 +46,24 @@ def rejected_messages(messages: DataFrame, contracts: Mapping[str, Contract]) ->
     )
 
 
+def unrouted_messages(messages: DataFrame, contracts: Mapping[str, Contract]) -> DataFrame:
+    """Messages whose topic reaches no contract, rejected from the topic alone (no parsing)."""
+    r = route_columns(F.col("topic"))
+    known = has_contract(r["source"], r["table_name"], contracts)
+    return (
+        messages.where(~known)
+        .select(
+            *MESSAGE_ID,
+            F.when(r["source"].isNull(), F.lit("bad_topic")).otherwise(F.lit("unknown_table")).alias("reason"),
+        )
+        .distinct()
+    )
+
+
+def table_rejects(decoded: DataFrame) -> DataFrame:
+    """Rejected messages of one table's decode (see :func:`decode_table`), each once."""
+    return decoded.where(F.col("_reason").isNotNull()).select(*MESSAGE_ID, F.col("_reason").alias("reason")).distinct()
+
+
 def rejection_counts(rejected: DataFrame) -> DataFrame:
     return rejected.groupBy("reason").count()

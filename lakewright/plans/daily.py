@@ -1,7 +1,9 @@
 """The daily batch: archive, decode, merge and publish every pending table.
 
 For run date D the job reads the messages whose broker time lies in
-[D, D + 24 h 15 min), quarantines rejected ones, appends the accepted ones to
+[D, D + 24 h 15 min), quarantines rejected ones (from each table's decode, so
+no message is parsed twice, and from the topic alone for topics that reach no
+table), appends the accepted ones to
 the raw lake by event hour, merges each table's typed changes onto snapshot D
 and publishes snapshot D + 1. Each table's outcome becomes one history row;
 a failing table does not stop the others, but the run fails at the end.
@@ -24,7 +26,7 @@ from lakewright.contracts import Contract
 from lakewright.operators.decode import accepted, curate, decode_table, raw_changes
 from lakewright.operators.history import Outcome, history_rows, pending_jobs
 from lakewright.operators.merge import snapshot_merge
-from lakewright.operators.quarantine import rejected_messages
+from lakewright.operators.quarantine import table_rejects, unrouted_messages
 from lakewright.sources.audit import audit_append
 from lakewright.sources.lake import lake_append, lake_path
 from lakewright.sources.messages import daily_range, in_broker_range
@@ -90,6 +92,22 @@ def snapshot_source(
     return None, False
 
 
+# Quarantine partition of messages whose topic reaches no table.
+UNROUTED = "_unrouted"
+
+
+def write_quarantine(rejected: DataFrame, path: str, run_date: str, table: str) -> None:
+    """Replace one run date's rejected messages of one table (or of unrouted topics)."""
+    (
+        rejected.withColumn("run_date", F.lit(run_date))
+        .withColumn("table_name", F.lit(table))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("run_date", "table_name")
+        .parquet(path)
+    )
+
+
 def run_table(
     spark: SparkSession,
     messages: DataFrame,
@@ -104,8 +122,10 @@ def run_table(
         raise FileNotFoundError(
             f"no snapshot {run_date} for {contract.table_name}; run with bootstrap for a first run"
         )
-    decoded = accepted(decode_table(messages, contract, contracts)).persist()
+    decoded = decode_table(messages, contract, contracts).persist()
     try:
+        write_quarantine(table_rejects(decoded), run.quarantine, run_date, contract.table_name)
+        decoded = accepted(decoded)
         lake_append(raw_changes(decoded, contract).drop("partition", "offset"), lake_path(run.lake, contract))
         changes = curate(decoded, contract)
         if laid_out:
@@ -150,9 +170,7 @@ def daily_pipeline(
         todo = {r["table_name"] for r in pending_jobs(listed, history, group, run_date).collect()}
         names = [n for n in names if n in todo]
 
-    rejected_messages(scoped, contracts).withColumn("run_date", F.lit(run_date)).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("run_date").parquet(run.quarantine)
+    write_quarantine(unrouted_messages(scoped, contracts), run.quarantine, run_date, UNROUTED)
 
     def one(name: str) -> Outcome:
         started = clock()
