@@ -64,14 +64,21 @@ def _now() -> datetime:
 MAX_FILES_PER_DAY = 4
 
 
-def _laid_out_by_day(snapshot: DataFrame) -> bool:
-    """Whether the snapshot's files are grouped by day, with few files per day.
+def _laid_out_by_day(spark: SparkSession, path: str) -> bool:
+    """Whether a published snapshot is grouped by day, with few files per day.
 
-    Uses the file listing Spark already holds for planning; no data is read.
+    Asks the file system for two counts (day folders and data files); the
+    listings stay in the JVM, so nothing proportional to the snapshot reaches
+    Python.
     """
-    files = snapshot.inputFiles()
-    days = {f.split(f"/{DAY_COLUMN}=")[1].split("/")[0] for f in files if f"/{DAY_COLUMN}=" in f}
-    return bool(days) and len(files) <= MAX_FILES_PER_DAY * len(days)
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    days = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{path}/{DAY_COLUMN}=*"))
+    files = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{path}/{DAY_COLUMN}=*/*.parquet"))
+    n_days = len(days) if days is not None else 0
+    n_files = len(files) if files is not None else 0
+    return n_days > 0 and n_files <= MAX_FILES_PER_DAY * n_days
 
 
 def snapshot_source(
@@ -85,7 +92,7 @@ def snapshot_source(
     pooled = snapshot_path(run.pool, contract, run_date)
     if path_exists(spark, pooled):
         snapshot = snapshot_scan(spark, pooled, contract)
-        return snapshot, contract.partition is not None and _laid_out_by_day(snapshot)
+        return snapshot, contract.partition is not None and _laid_out_by_day(spark, pooled)
     base = run.base_snapshots.get(contract.table_name)
     if base and path_exists(spark, base):
         return snapshot_scan(spark, base, contract), False

@@ -71,3 +71,27 @@ def test_backfill_equals_day_by_day_merges(spark, sf0001):
     out = jobs.daily_snapshot_backfill(spark, sf0001)
     assert out.count() == out.select("id").distinct().count()
     assert set(out.columns) == set(jobs.merge_orders_snapshot(spark, sf0001).columns)
+
+
+def test_publish_keeps_layout_then_compacts(spark, sf0001, monkeypatch):
+    import glob
+
+    import lakewright.plans.daily as daily
+
+    contracts = jobs._contracts(spark, sf0001)
+    run = jobs._daily_run(spark, sf0001)
+    msgs = jobs._messages(spark, sf0001)
+    c = contracts["shopdb_orders"]
+
+    def files_per_day(day):
+        base = snapshot_path(run.pool, c, day)
+        days = glob.glob(f"{base}/_partition_day=*")
+        return len(glob.glob(f"{base}/_partition_day=*/*.parquet")) / len(days)
+
+    daily_pipeline(spark, msgs, contracts, run, "2026-03-14", "g")
+    assert files_per_day("2026-03-15") == 1.0  # first publish rebalances by day
+    daily_pipeline(spark, msgs, contracts, run, "2026-03-15", "g")
+    assert files_per_day("2026-03-16") >= 1.0  # layout kept: changed rows add files
+    monkeypatch.setattr(daily, "MAX_FILES_PER_DAY", 1)
+    daily_pipeline(spark, msgs, contracts, run, "2026-03-16", "g")
+    assert files_per_day("2026-03-17") == 1.0  # compacted
