@@ -39,10 +39,14 @@ def partition_day(contract: Contract):
 
 
 def group_by_day(rows: DataFrame, contract: Contract) -> DataFrame:
-    """Bring rows of one partition day together, so each day gets few files."""
+    """Bring rows of one partition day together, so each day gets few files.
+
+    A rebalance, not a plain repartition: a day holding a large share of the
+    rows (changes cluster on recent days) is split across tasks by AQE.
+    """
     if not contract.partition:
         return rows
-    return rows.repartition(partition_day(contract))
+    return rows.withColumn("_day", partition_day(contract)).hint("rebalance", "_day").drop("_day")
 
 
 def with_layout(snapshot: DataFrame, contract: Contract, rebalance: bool = True) -> tuple[DataFrame, list[str]]:

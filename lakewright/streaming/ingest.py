@@ -214,9 +214,9 @@ def _log_write(
     decoded = decode_table(batch, contract, contracts).withColumn(
         "_expired", F.col("_event_ms") <= F.lit(cutoff_ms)
     )
-    # One file per event day per batch: a micro-batch is small, many files per day are not.
+    # Few files per event day per batch (a rebalance: AQE splits a day holding most rows).
     # Expired rows are counted after that shuffle, then dropped.
-    rows = log_rows(decoded, contract, None, extra=("_expired",)).repartition(DAY)
+    rows = log_rows(decoded, contract, None, extra=("_expired",)).hint("rebalance", DAY)
     obs = Observation(f"expired_{contract.table_name}_{batch_id}_{uuid.uuid4().hex}")
     kept = (
         rows.observe(obs, F.count_if(F.col("_expired")).alias("expired"))
