@@ -752,6 +752,51 @@ SELECT column_name, 'HAS_COMPLETENESS' AS rule,
 FROM c, n WHERE p > 0.2 AND p < 1
 """
 
+
+# --- Raw-lake rows (JSON text kept as sent) ---------------------------------------------
+
+_WHOLE = "CASE WHEN regexp_full_match(trim({x}), '-?[0-9]+') THEN CAST(trim({x}) AS BIGINT) END"
+
+
+def _raw(table: str, source: str, before: str, after: str) -> str:
+    conn = _WHOLE.format(x="json_extract_string(v, '$.payload.ts_ms')")
+    event = _WHOLE.format(x="ts_text")
+    return f"""
+WITH {CLASSIFIED_MESSAGES}
+SELECT {conn} AS ts_ms, op_sent AS op, {before} AS before, {after} AS after,
+  json_extract_string(v, '$.payload.source') AS source,
+  strftime(make_timestamp({event} * 1000), '%Y-%m-%dT%H:00:00') AS _datetime_partition,
+  "partition", "offset"
+FROM cls WHERE reason IS NULL AND tname = '{table}' AND source_kind = '{source}'
+"""
+
+
+raw_mysql_changes = _raw(
+    "shopdb_orders", "MYSQL", "json_extract_string(v, '$.payload.before')", "json_extract_string(v, '$.payload.after')"
+)
+raw_dynamodb_changes = _raw(
+    "logistics_deliveries", "DYNAMODB",
+    "json_extract_string(v, '$.payload.before')", "json_extract_string(v, '$.payload.after')",
+)
+raw_postgresql_changes = _raw(
+    "public_members", "POSTGRESQL", "CAST(NULL AS VARCHAR)",
+    "CASE WHEN op = 'd' THEN CASE WHEN json_type(key, '$.payload') = 'OBJECT' "
+    "THEN json_extract_string(key, '$.payload') ELSE key END "
+    "ELSE json_extract_string(v, '$.payload.after') END",
+)
+
+
+# The orders log after expiring days before 2026-03-15 (clock 2026-03-17 06:00, two days).
+stream_log_retention = f"""
+WITH {CURATED_ORDERS}
+SELECT "partition", "offset", id, to_timestamp(floor(_ts_ms / 1000)) AS _ts_partition,
+  op AS _op, _is_deleted
+FROM (SELECT c.*, e.op FROM curated_orders c JOIN (SELECT "partition" AS p2, "offset" AS o2, op FROM cls
+      WHERE tname = 'shopdb_orders' AND source_kind = 'MYSQL' AND reason IS NULL) e
+      ON c."partition" = e.p2 AND c."offset" = e.o2)
+WHERE {_KEPT} AND _ts_ms >= 1773532800000
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "change_range_scan": change_range_scan,
     "topic_routing": topic_routing,
@@ -794,4 +839,8 @@ ORACLE_SQL: dict[str, str] = {
     "realtime_deliveries_view": realtime_deliveries_view,
     "realtime_payments_view": realtime_payments_view,
     "verify_contract_rules": verify_contract_rules,
+    "raw_mysql_changes": raw_mysql_changes,
+    "raw_postgresql_changes": raw_postgresql_changes,
+    "raw_dynamodb_changes": raw_dynamodb_changes,
+    "stream_log_retention": stream_log_retention,
 }
