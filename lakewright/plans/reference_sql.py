@@ -797,6 +797,40 @@ FROM (SELECT c.*, e.op FROM curated_orders c JOIN (SELECT "partition" AS p2, "of
 WHERE {_KEPT} AND _ts_ms >= 1773532800000
 """
 
+
+_RECON_COLS = sorted(n for n in _ORDERS_OUT.replace(" ", "").split(",") if n != "id")
+
+snapshot_view_reconciliation = f"""
+WITH {CURATED_ORDERS},
+a_u AS (
+  SELECT {_ORDERS_OUT}, 1 AS rk, _ts_ms AS t, _file, _pos FROM curated_orders WHERE {_IN_DAY}
+  UNION ALL
+  SELECT id, customer_id, amount, status, is_expired, created_at, updated_at, CAST(NULL AS VARCHAR),
+         order_timestamp, _is_deleted, 0, NULL, NULL, NULL FROM daily_orders
+),
+a AS (
+  SELECT * FROM a_u QUALIFY row_number() OVER (PARTITION BY id ORDER BY rk DESC, t DESC NULLS LAST,
+                                               _file DESC NULLS LAST, _pos DESC NULLS LAST) = 1
+),
+b_u AS (
+  SELECT {_ORDERS_OUT}, 1 AS rk, {_SECOND} AS t, _file, _pos FROM curated_orders
+  WHERE {_KEPT} AND "timestamp" < TIMESTAMPTZ '2026-03-15 00:15:00+00'
+  UNION ALL
+  SELECT id, customer_id, amount, status, is_expired, created_at, updated_at, CAST(NULL AS VARCHAR),
+         order_timestamp, _is_deleted, 0, NULL, NULL, NULL FROM daily_orders
+),
+b AS (
+  SELECT * FROM b_u QUALIFY row_number() OVER (PARTITION BY id ORDER BY rk DESC, t DESC NULLS LAST,
+                                               _file DESC NULLS LAST, _pos DESC NULLS LAST) = 1
+),
+j AS (
+  SELECT coalesce(a.id, b.id) AS id, a.id IS NOT NULL AS in_snapshot, b.id IS NOT NULL AS in_view,
+    CASE WHEN a.id IS NOT NULL AND b.id IS NOT NULL THEN concat_ws(',', {", ".join(f"CASE WHEN a.{c} IS DISTINCT FROM b.{c} THEN '{c}' END" for c in _RECON_COLS)}) ELSE '' END AS differing_columns
+  FROM a FULL OUTER JOIN b ON a.id = b.id
+)
+SELECT * FROM j WHERE NOT in_snapshot OR NOT in_view OR differing_columns <> ''
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "change_range_scan": change_range_scan,
     "topic_routing": topic_routing,
@@ -843,4 +877,5 @@ ORACLE_SQL: dict[str, str] = {
     "raw_postgresql_changes": raw_postgresql_changes,
     "raw_dynamodb_changes": raw_dynamodb_changes,
     "stream_log_retention": stream_log_retention,
+    "snapshot_view_reconciliation": snapshot_view_reconciliation,
 }
