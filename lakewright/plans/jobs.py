@@ -517,6 +517,7 @@ def validation_run(
         _validation_ms(validation_date),
         _utc(validation_date),
         earlier_summary=read_table(spark, folder, "quality_summary"),
+        report=lambda failures: failures.write.mode("overwrite").parquet(f"{root}/failure_report"),
     )
 
 
