@@ -831,6 +831,60 @@ j AS (
 SELECT * FROM j WHERE NOT in_snapshot OR NOT in_view OR differing_columns <> ''
 """
 
+
+# --- Suggestions for the text columns of daily_orders ---------------------------------
+
+_TEXT_VALUES = """
+v AS (
+  UNPIVOT (SELECT status, legacy_channel FROM daily_orders)
+  ON status, legacy_channel INTO NAME column_name VALUE value
+),
+c AS (SELECT column_name, value, count(*) AS n FROM v GROUP BY column_name, value)
+"""
+
+suggest_categories = f"""
+WITH {_TEXT_VALUES},
+d AS (
+  SELECT column_name, count(*) AS distinct_, count(*) FILTER (WHERE n = 1) AS once,
+         list(value ORDER BY value) AS vals
+  FROM c GROUP BY column_name
+)
+SELECT column_name, 'IS_CONTAINED_IN' AS rule, vals AS allowed_values
+FROM d WHERE distinct_ <= 120 AND once <= 0.1 * distinct_
+"""
+
+suggest_frequent_categories = f"""
+WITH {_TEXT_VALUES},
+r AS (
+  SELECT column_name, value, n,
+    row_number() OVER (PARTITION BY column_name ORDER BY n DESC, value) AS rk,
+    sum(n) OVER (PARTITION BY column_name ORDER BY n DESC, value
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before_,
+    sum(n) OVER (PARTITION BY column_name) AS total,
+    count(*) OVER (PARTITION BY column_name) AS distinct_
+  FROM c
+),
+p AS (SELECT * FROM r WHERE coalesce(before_, 0) < 0.9 * total AND distinct_ <= 120)
+SELECT column_name, 'IS_CONTAINED_IN' AS rule, list(value ORDER BY rk) AS frequent_values,
+  CAST(sum(n) AS DOUBLE) / any_value(total) AS coverage
+FROM p GROUP BY column_name HAVING count(*) < any_value(distinct_)
+"""
+
+suggest_column_type = f"""
+WITH {_TEXT_VALUES},
+t AS (
+  SELECT column_name, count(*) AS nn,
+    count(*) FILTER (WHERE regexp_full_match(value, '[+-]?[0-9]+')) AS ti,
+    count(*) FILTER (WHERE regexp_full_match(value, '[+-]?[0-9]+')
+                     OR regexp_full_match(value, '[+-]?([0-9]+\\.[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')) AS tf,
+    count(*) FILTER (WHERE value IN ('true', 'false')) AS tb
+  FROM v GROUP BY column_name
+)
+SELECT column_name, 'TYPE' AS rule,
+  CASE WHEN ti = nn THEN 'Integral' WHEN tf = nn THEN 'Fractional' ELSE 'Boolean' END AS suggested_type
+FROM t WHERE ti = nn OR tf = nn OR tb = nn
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "change_range_scan": change_range_scan,
     "topic_routing": topic_routing,
@@ -878,4 +932,7 @@ ORACLE_SQL: dict[str, str] = {
     "raw_dynamodb_changes": raw_dynamodb_changes,
     "stream_log_retention": stream_log_retention,
     "snapshot_view_reconciliation": snapshot_view_reconciliation,
+    "suggest_categories": suggest_categories,
+    "suggest_frequent_categories": suggest_frequent_categories,
+    "suggest_column_type": suggest_column_type,
 }
