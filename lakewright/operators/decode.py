@@ -29,7 +29,6 @@ from lakewright.operators.routing import classify, partition_check, topic_prefil
 from lakewright.operators.stage import compute_once
 
 MESSAGE_ID = ["topic", "partition", "offset"]
-RAW_COLUMNS = ["ts_ms", "op", "before", "after", "source", "_datetime_partition"]
 
 
 # --- MongoDB update patches --------------------------------------------------

@@ -38,3 +38,16 @@ def test_failed_attempts_counted_once(spark):
     got = sorted((r["table_name"], r["message"]) for r in failed_jobs(spark.createDataFrame(rows, SCHEMA), "g",
                                                                     "2026-03-14").collect())
     assert got == [("a", "boom"), ("b", None)]
+
+
+def test_table_scan_pushes_its_predicate(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from lakewright.sources.tables import table_scan
+
+    path = str(tmp_path / "t")
+    spark.range(100).withColumn("g", F.col("id") % 3).write.parquet(path)
+    df = table_scan(spark, path, F.col("g") == 1)
+    assert df.count() == 33
+    plan = df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    assert "PushedFilters" in plan and "EqualTo(g,1)" in plan
