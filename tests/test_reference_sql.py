@@ -21,3 +21,13 @@ def test_odd_rows_match_reference_sql(spark, data_root, name):
     folder = f"{data_root}/odd"
     df = getattr(jobs, name)(spark, folder)
     assert_same(df, folder, ORACLE_SQL[name])
+
+
+@pytest.mark.parametrize("name", ["change_volume_by_hour", "pending_jobs", "stream_log_retention"])
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf001, name):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert_same(getattr(jobs, name)(spark, sf001), sf001, ORACLE_SQL[name])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
