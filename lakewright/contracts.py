@@ -169,6 +169,9 @@ def load_contracts(contracts: DataFrame, as_of: datetime | str | None = None) ->
     out: dict[str, Contract] = {}
     for r in rows:
         c = parse_contract(r["contract"], version=r["version"], topic=r["topic"], effective_from=r["effective_from"])
+        if c.table_name in out:
+            # Table names identify logs, snapshots and history rows; two sources may not share one.
+            raise ValueError(f"table {c.table_name!r} has contracts from two sources")
         out[c.table_name] = c
     return out
 

@@ -51,3 +51,28 @@ def test_table_scan_pushes_its_predicate(spark, tmp_path):
     assert df.count() == 33
     plan = df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
     assert "PushedFilters" in plan and "EqualTo(g,1)" in plan
+
+
+def test_contracts_latest_version_and_name_clash(spark):
+    import datetime as dt
+    import json
+
+    import pytest
+
+    from lakewright.contracts import load_contracts
+
+    def doc(table, source, fields):
+        return json.dumps({"table_name": table, "source_type": source, "constraint_keys": ["id"],
+                           "schema": {"fields": [{"name": f, "type": "INTEGER"} for f in fields]}})
+
+    t = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    schema = ("contract_id bigint, table_name string, source_type string, topic string, version int, "
+              "effective_from timestamp, contract string")
+    rows = [(1, "a", "MYSQL", "m.d.a", 1, t, doc("a", "MYSQL", ["id"])),
+            (2, "a", "MYSQL", "m.d.a", 2, t + dt.timedelta(days=10), doc("a", "MYSQL", ["id", "x"]))]
+    df = spark.createDataFrame(rows, schema)
+    assert load_contracts(df)["a"].field_names == ["id", "x"]
+    assert load_contracts(df, as_of=t + dt.timedelta(days=1))["a"].field_names == ["id"]
+    clash = spark.createDataFrame(rows + [(3, "a", "POSTGRESQL", "p.d.a", 1, t, doc("a", "POSTGRESQL", ["id"]))], schema)
+    with pytest.raises(ValueError):
+        load_contracts(clash)
