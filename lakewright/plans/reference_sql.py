@@ -885,6 +885,46 @@ SELECT column_name, 'TYPE' AS rule,
 FROM t WHERE ti = nn OR tf = nn OR tb = nn
 """
 
+
+# --- Change-log columns of the first and the latest contract version ---------------------
+
+stream_schema_evolve = """
+WITH v AS (
+  SELECT table_name, source_type, contract,
+    row_number() OVER (PARTITION BY table_name ORDER BY version) = 1 AS is_first,
+    row_number() OVER (PARTITION BY table_name ORDER BY version DESC) = 1 AS is_last
+  FROM table_contracts
+),
+f AS (
+  SELECT table_name, is_first, is_last,
+    unnest(from_json(json_extract(contract, '$.schema.fields'), '[{"name":"VARCHAR","type":"VARCHAR"}]')) AS fld
+  FROM v
+),
+cols AS (
+  SELECT table_name, fld.name AS column_name,
+    CASE fld.type WHEN 'INTEGER' THEN 'bigint' WHEN 'DOUBLE' THEN 'double' WHEN 'STRING' THEN 'string'
+                  WHEN 'BOOLEAN' THEN 'boolean' END AS data_type, is_first, is_last
+  FROM f
+  UNION ALL
+  SELECT table_name, json_extract_string(contract, '$.table_partition.partition_column'), 'timestamp',
+    is_first, is_last
+  FROM v WHERE json_extract_string(contract, '$.table_partition.partition_column') IS NOT NULL
+  UNION ALL
+  SELECT v.table_name, l.column_name, l.data_type, is_first, is_last
+  FROM v JOIN (VALUES
+      ('*', '_is_deleted', 'boolean'), ('MYSQL', '_file', 'string'), ('MYSQL', '_pos', 'bigint'),
+      ('POSTGRESQL', '_lsn', 'bigint'), ('MONGODB', '_ord', 'bigint'),
+      ('DYNAMODB', '_shard_id', 'string'), ('DYNAMODB', '_sequence_number', 'string'),
+      ('*', '_op', 'string'), ('*', '_ts_partition', 'timestamp'), ('*', '_table_name', 'string'),
+      ('*', '_source', 'string'), ('*', '_audit_write_time', 'timestamp')
+    ) AS l(source, column_name, data_type) ON l.source IN ('*', v.source_type)
+)
+SELECT table_name, column_name, any_value(data_type) AS data_type,
+  CASE WHEN bool_or(is_first) AND bool_or(is_last) THEN 'kept' WHEN bool_or(is_last) THEN 'added'
+       ELSE 'dropped' END AS action
+FROM cols GROUP BY table_name, column_name
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "change_range_scan": change_range_scan,
     "topic_routing": topic_routing,
@@ -935,4 +975,5 @@ ORACLE_SQL: dict[str, str] = {
     "suggest_categories": suggest_categories,
     "suggest_frequent_categories": suggest_frequent_categories,
     "suggest_column_type": suggest_column_type,
+    "stream_schema_evolve": stream_schema_evolve,
 }
