@@ -925,6 +925,28 @@ SELECT table_name, column_name, any_value(data_type) AS data_type,
 FROM cols GROUP BY table_name, column_name
 """
 
+
+# Three daily runs in order: each id ends with its greatest change in the last day's window
+# that has one (a later day's change beats an earlier result, however old), else its snapshot row.
+daily_snapshot_backfill = f"""
+WITH {CURATED_ORDERS},
+windows(w, lo, hi) AS (VALUES
+  (1, TIMESTAMPTZ '2026-03-14 00:00:00+00', TIMESTAMPTZ '2026-03-15 00:15:00+00'),
+  (2, TIMESTAMPTZ '2026-03-15 00:00:00+00', TIMESTAMPTZ '2026-03-16 00:15:00+00'),
+  (3, TIMESTAMPTZ '2026-03-16 00:00:00+00', TIMESTAMPTZ '2026-03-17 00:15:00+00')),
+u AS (
+  SELECT {_ORDERS_OUT}, w, _ts_ms, _file, _pos
+  FROM curated_orders JOIN windows ON "timestamp" >= lo AND "timestamp" < hi
+  UNION ALL
+  SELECT id, customer_id, amount, status, is_expired, created_at, updated_at, CAST(NULL AS VARCHAR),
+         order_timestamp, _is_deleted, 0, NULL, NULL, NULL
+  FROM daily_orders
+)
+SELECT {_ORDERS_OUT} FROM u
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY w DESC, _ts_ms DESC NULLS LAST, _file DESC NULLS LAST,
+                                                 _pos DESC NULLS LAST) = 1
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "change_range_scan": change_range_scan,
     "topic_routing": topic_routing,
@@ -976,4 +998,5 @@ ORACLE_SQL: dict[str, str] = {
     "suggest_frequent_categories": suggest_frequent_categories,
     "suggest_column_type": suggest_column_type,
     "stream_schema_evolve": stream_schema_evolve,
+    "daily_snapshot_backfill": daily_snapshot_backfill,
 }
