@@ -9,7 +9,9 @@ daily batch and written with ``foreachBatch``:
   partitioned by the UTC day of ``_ts_partition`` and by batch id. A replayed
   batch overwrites exactly the partitions it wrote before (dynamic partition
   overwrite), so restarts never duplicate rows;
-* rejected messages go to ``<root>/_quarantine`` with their reason;
+* rejected messages go to ``<root>/_quarantine`` with their reason, taken
+  from each table's own decode (no second parse) and, for topics that reach
+  no table, from the topic alone;
 * per-batch counts of rejects by reason and of expired rows go to
   ``<root>/_counters``; they are gathered with ``observe`` while writing, so
   counting costs no extra pass.
@@ -35,11 +37,13 @@ from lakewright.dialects import dialect_of
 from lakewright.functions.timefmt import expiry_cutoff_ms, second_timestamp, utc_day
 from lakewright.operators.decode import MESSAGE_ID, accepted, curated_columns, decode_table
 from lakewright.operators.routing import REASONS
-from lakewright.operators.quarantine import rejected_messages
+from lakewright.operators.quarantine import table_rejects, unrouted_messages
 from lakewright.sources.messages import spread_input
 from lakewright.sources.tables import path_exists
 
 DAY = "_ts_day"
+# Quarantine partition of messages whose topic reaches no table.
+UNROUTED = "_unrouted"
 BATCH = "_batch_id"
 LOG_TAIL = ["_op", "_ts_partition", "_table_name", "_source", "_audit_write_time", "partition", "offset"]
 # Stored with every log row besides the published columns: where the message came from.
@@ -208,24 +212,43 @@ def _write_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> Non
     )
 
 
+def _rejects(rejected: DataFrame, batch_id: int, table: str, root: str) -> list[tuple[str, str, int]]:
+    """Write one table's (or the unrouted topics') rejected messages; count them by reason."""
+    obs = Observation(f"rejected_{table}_{batch_id}_{uuid.uuid4().hex}")
+    counted = rejected.observe(obs, *[F.count_if(F.col("reason") == r).alias(r) for r in REASONS])
+    _write_partitioned(
+        counted.withColumn(BATCH, F.lit(batch_id).cast("bigint")).withColumn("table_name", F.lit(table)),
+        f"{root}/_quarantine",
+        [BATCH, "table_name"],
+    )
+    return [("*", r, int(n)) for r, n in obs.get.items() if n]
+
+
 def _log_write(
     batch: DataFrame, batch_id: int, contract: Contract, contracts: Mapping[str, Contract], root: str, cutoff_ms: int
-) -> tuple[str, str, int]:
-    decoded = decode_table(batch, contract, contracts).withColumn(
-        "_expired", F.col("_event_ms") <= F.lit(cutoff_ms)
-    )
-    # Few files per event day per batch (a rebalance: AQE splits a day holding most rows).
-    # Expired rows are counted after that shuffle, then dropped.
-    rows = log_rows(decoded, contract, None, extra=("_expired",)).hint("rebalance", DAY)
-    obs = Observation(f"expired_{contract.table_name}_{batch_id}_{uuid.uuid4().hex}")
-    kept = (
-        rows.observe(obs, F.count_if(F.col("_expired")).alias("expired"))
-        .where(~F.col("_expired"))
-        .drop("_expired")
-        .withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+) -> list[tuple[str, str, int]]:
+    """Write one table's log rows and rejected messages from a single decode of its messages."""
+    decoded = (
+        decode_table(batch, contract, contracts)
+        .withColumn("_expired", F.col("_event_ms") <= F.lit(cutoff_ms))
+        .persist()
     )
-    _write_partitioned(kept, log_path(root, contract), [DAY, BATCH])
-    return (contract.table_name, "expired", int(obs.get.get("expired", 0)))
+    try:
+        # Few files per event day per batch (a rebalance: AQE splits a day holding most rows).
+        # Expired rows are counted after that shuffle, then dropped.
+        rows = log_rows(decoded, contract, None, extra=("_expired",)).hint("rebalance", DAY)
+        obs = Observation(f"expired_{contract.table_name}_{batch_id}_{uuid.uuid4().hex}")
+        kept = (
+            rows.observe(obs, F.count_if(F.col("_expired")).alias("expired"))
+            .where(~F.col("_expired"))
+            .drop("_expired")
+            .withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+        )
+        _write_partitioned(kept, log_path(root, contract), [DAY, BATCH])
+        counts = [(contract.table_name, "expired", int(obs.get.get("expired", 0)))]
+        return counts + _rejects(table_rejects(decoded), batch_id, contract.table_name, root)
+    finally:
+        decoded.unpersist()
 
 
 def process_batch(
@@ -239,7 +262,9 @@ def process_batch(
     """Write one micro-batch: per-table logs, quarantine and counters, idempotently.
 
     The tables' logs are written concurrently (each is its own Spark job over
-    the cached batch). A batch without rows writes nothing.
+    the cached batch), each with its rejected messages from the same decode,
+    so no message is parsed twice; messages whose topic reaches no table are
+    rejected from the topic alone. A batch without rows writes nothing.
     """
     spark = batch.sparkSession
     batch = spread_input(batch).persist()
@@ -247,15 +272,11 @@ def process_batch(
         if batch.isEmpty():
             return
         with ThreadPoolExecutor(max_workers=max(1, max_workers)) as pool:
-            counts = list(
+            per_table = list(
                 pool.map(lambda c: _log_write(batch, batch_id, c, contracts, root, cutoff_ms), contracts.values())
             )
-        rej_obs = Observation(f"rejected_{batch_id}_{uuid.uuid4().hex}")
-        rejected = rejected_messages(batch, contracts).observe(
-            rej_obs, *[F.count_if(F.col("reason") == r).alias(r) for r in REASONS]
-        )
-        _write_partitioned(rejected.withColumn(BATCH, F.lit(batch_id).cast("bigint")), f"{root}/_quarantine", [BATCH])
-        counts += [("*", r, int(n)) for r, n in rej_obs.get.items()]
+        counts = [row for rows in per_table for row in rows]
+        counts += _rejects(unrouted_messages(batch, contracts), batch_id, UNROUTED, root)
         counters = spark.createDataFrame(counts, "table_name string, kind string, rows bigint").withColumn(
             BATCH, F.lit(batch_id).cast("bigint")
         )
@@ -306,4 +327,4 @@ def read_counters(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/_quarantine").drop(BATCH)
+    return spark.read.parquet(f"{root}/_quarantine").drop(BATCH, "table_name")
