@@ -1,0 +1,117 @@
+"""Secrets in text: known credential formats, and strings too random to be language.
+
+Everything is a Spark SQL expression of the text column: a scan without a shuffle.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+#: Credential formats: name, pattern, the group that must be long enough, and its least length.
+#: Ends of random-looking runs are fixed by the character class, so their length is in the pattern.
+FORMATS = [
+    ("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    ("access", r"AKIA[A-Z0-9]{16,}", 0, 20),
+    ("hex", r"[0-9a-f]{24,}", 0, 24),
+]
+#: Strings that may be keys, and how many characters a window of them has.
+CANDIDATE, WINDOW = r"[A-Za-z0-9+/_=-]{20,}", 20
+#: Bits per character that a window needs, by the first class that holds the whole string.
+CLASSES = [(r"^[0-9A-Fa-f]+$", 3.0), (r"^[A-Za-z0-9]+$", 3.7), (r"", 3.8)]
+#: Strings never reported for their entropy: one kind of character only, lower-case words
+#: joined by signs, and placeholders.
+ALLOWED = r"^[A-Z]?[a-z]+$|^[A-Z]+$|^[0-9]+$|^[A-Za-z]*[a-z]+([/_=+-]+[A-Za-z]*[a-z]*)+$|(?i)example|placeholder|xxxx|0000"
+MASK = "<redacted>"
+
+_SPAN = "array<struct<start:bigint,rank:int,end:bigint,kind:string>>"
+
+
+def _found(text: Column, pattern: str, group: int = 0) -> Column:
+    """All leftmost matches: start and end in characters, the string and the wanted group.
+
+    What stands between the matches gives their places.
+    """
+    whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    part = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else whole
+    rows = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), whole.alias("whole"), part.alias("part"))
+    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast("array<struct<start:bigint,end:bigint,part:string>>").alias("out"))
+
+    def add(acc, row):
+        begin = acc["at"] + F.length(row["gap"])
+        end = begin + F.coalesce(F.length(row["whole"]), F.lit(0))
+        one = F.array(F.struct(begin.alias("start"), end.alias("end"), row["part"].alias("part")))
+        return F.struct(end.alias("at"), F.when(row["whole"].isNull(), acc["out"]).otherwise(F.concat(acc["out"], one)).alias("out"))
+
+    return F.when(text.rlike(pattern), F.aggregate(rows, start, add, lambda acc: acc["out"])).otherwise(start["out"])
+
+
+def _format_spans(text: Column) -> Column:
+    def spans(rank, kind, pattern, group, least):
+        kept = F.filter(_found(text, pattern, group), lambda m: F.length(m["part"]) >= least)
+        return F.transform(kept, lambda m: F.struct(m["start"], F.lit(rank).alias("rank"), m["end"], F.lit(kind).alias("kind"))).cast(_SPAN)
+
+    return F.concat(*(spans(i, *f) for i, f in enumerate(FORMATS)))
+
+
+def _random_stretch(part: Column) -> Column:
+    """First and last end of the windows of a string whose Shannon entropy is high enough.
+
+    The counts of a window's characters follow from the window before: one character comes,
+    one goes. With n*log2(n) summed over the counts, the entropy is log2(w) - sum / w.
+    """
+    need = F.coalesce(*(F.when(part.rlike(p), F.lit(bits)) for p, bits in CLASSES))
+    weight = lambda n: F.when(n > 1, n * F.log2(n)).otherwise(F.lit(0.0))
+    code = lambda i: F.ascii(F.substring(part, i, F.lit(1)))
+    start = F.struct(F.array_repeat(F.lit(0), 128).alias("n"), F.lit(0.0).alias("sum"), F.lit(0).alias("first"), F.lit(0).alias("last"))
+
+    def slide(acc, i):
+        new, old = code(i), F.when(i > WINDOW, code(i - WINDOW)).otherwise(F.lit(-1))
+        counts = F.transform(acc["n"], lambda n, c: n + F.when(c == new, 1).otherwise(0) - F.when(c == old, 1).otherwise(0))
+        came, gone = F.element_at(acc["n"], new + 1), F.element_at(acc["n"], F.greatest(old, F.lit(0)) + 1)
+        change = F.when(new == old, F.lit(0.0)).otherwise(weight(came + 1) - weight(came) + F.when(old >= 0, weight(gone - 1) - weight(gone)).otherwise(F.lit(0.0)))
+        total = acc["sum"] + change
+        high = (i >= WINDOW) & (F.log2(F.lit(float(WINDOW))) - total / WINDOW >= need)
+        return F.struct(counts.alias("n"), total.alias("sum"), F.when(high & (acc["first"] == 0), i).otherwise(acc["first"]).alias("first"), F.when(high, i).otherwise(acc["last"]).alias("last"))
+
+    return F.aggregate(F.sequence(F.lit(1), F.length(part)), start, slide, lambda acc: F.struct(acc["first"], acc["last"]))
+
+
+def _random_spans(text: Column) -> Column:
+    maybe = F.filter(_found(text, CANDIDATE), lambda m: ~m["part"].rlike(ALLOWED))
+    judged = F.filter(F.transform(maybe, lambda m: F.struct(m["start"].alias("start"), _random_stretch(m["part"]).alias("w"))), lambda m: m["w"]["last"] > 0)
+    return F.transform(judged, lambda m: F.struct((m["start"] + m["w"]["first"] - WINDOW).alias("start"), F.lit(len(FORMATS)).alias("rank"), (m["start"] + m["w"]["last"]).alias("end"), F.lit("entropy").alias("kind"))).cast(_SPAN)
+
+
+def secret_spans(text: Column) -> Column:
+    """All secrets of a text, by start and kind: array of start, rank, end, kind.
+
+    Places count characters from 0, the end is exclusive. Spans of different kinds may
+    overlap. NULL and empty texts have none.
+    """
+    text = F.coalesce(text, F.lit(""))
+    return F.array_sort(F.concat(_format_spans(text), _random_spans(text)))
+
+
+def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """`id_col` and `spans` (see :func:`secret_spans`) of every row. Other columns are ignored."""
+    return docs.select(F.col(id_col), secret_spans(F.col(text_col)).alias("spans"))
+
+
+def _masked(text: Column, spans: Column) -> Column:
+    start = F.struct(F.lit("").alias("out"), F.lit(0).cast("bigint").alias("at"))
+
+    def cut(acc, s):
+        before = F.substring(text, (acc["at"] + 1).cast("int"), (s["start"] - acc["at"]).cast("int"))
+        return F.struct(F.when(s["start"] < acc["at"], acc["out"]).otherwise(F.concat(acc["out"], before, F.lit(MASK))).alias("out"), F.greatest(acc["at"], s["end"]).alias("at"))
+
+    return F.aggregate(spans, start, cut, lambda acc: F.concat(acc["out"], F.substring(text, (acc["at"] + 1).cast("int"), F.length(text))))
+
+
+def mask_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """All rows and columns, with each secret in the text replaced by MASK.
+
+    Overlapping secrets give one mask. A text without secrets, NULL included, is unchanged.
+    """
+    text = F.col(text_col)
+    return docs.withColumn(text_col, F.transform(F.array(secret_spans(text)), lambda s: F.when(F.size(s) > 0, _masked(text, s)).otherwise(text))[0])
