@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lakewright.llm import queries
 from lakewright.llm.contamination import drop_contaminated
 from lakewright.llm.mixture import take_mixture
-from lakewright.llm.secrets import mask_secrets
+from lakewright.llm.credentials import mask_secrets
 from lakewright.llm.simhash import drop_near_duplicates
 from lakewright.llm.toxicity import drop_toxic
 from lakewright.session import work_dir

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakewright.llm import contamination, language, mixture, secrets, simhash, tokens, toxicity
+from lakewright.llm import contamination, credentials, interpolation, language, mixture, neighbours, repeats, simhash, tokens, toxicity
 from lakewright.operators.stage import compute_once
 from lakewright.sources.tables import read_table
 
@@ -29,9 +29,21 @@ def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return simhash.near_duplicates(read_table(spark, folder, "documents"), shingle=3, most=2)
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without passages of 20 words or more that stand earlier in the corpus."""
+    cut = repeats.remove_repeats(read_table(spark, folder, "documents"), window=20)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of each document under a bigram model; fold 2 of 7 took no part in learning."""
+    scored = interpolation.score_texts(read_table(spark, folder, "documents"), trains=fold(7) != 2)
+    return scored.select("doc_id", (~F.col("trains")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets per document: counts by credential format, and all places."""
-    found = compute_once(read_table(spark, folder, "documents").select("doc_id", "text"), spans=secrets.secret_spans(F.col("text")))
+    found = compute_once(read_table(spark, folder, "documents").select("doc_id", "text"), spans=credentials.secret_spans(F.col("text")))
 
     def count(kind):
         return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
@@ -39,8 +51,8 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     def places(spans):
         return F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
 
-    base = F.filter("spans", lambda s: s["rank"] < len(secrets.FORMATS))
-    return found.select("doc_id", *(count(kind) for kind, *_ in secrets.FORMATS), digest(places(base)).alias("base_sha256"), F.array_join(places(F.col("spans")), ",").alias("spans"))
+    base = F.filter("spans", lambda s: s["rank"] < len(credentials.FORMATS))
+    return found.select("doc_id", *(count(kind) for kind, *_ in credentials.FORMATS), digest(places(base)).alias("base_sha256"), F.array_join(places(F.col("spans")), ",").alias("spans"))
 
 
 def quality_weights(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,3 +93,9 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document stands in benchmark items, and in which."""
     found = contamination.contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("bigint").alias("n_items"), digest(F.col("item_ids")).alias("items_sha256"), contamination.is_contaminated(F.col("n_words"), F.col("n_hit")).alias("contaminated"))
+
+
+def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings linked by a cosine of 0.9 or more, and which of each group to keep."""
+    found = neighbours.near_embeddings(read_table(spark, folder, "embeddings"), least=0.9)
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
