@@ -26,9 +26,6 @@ SPARK_TYPES: dict[str, T.DataType] = {
 # Source kinds that can be ingested, in the order topic routing tests them.
 INGEST_SOURCES = ("MYSQL", "POSTGRESQL", "MONGODB", "DYNAMODB")
 
-# The contract table is configuration; refuse to pull an unexpectedly large one
-# to the driver.
-MAX_CONTRACT_ROWS = 100_000
 
 
 @dataclass(frozen=True)
@@ -163,9 +160,7 @@ def load_contracts(contracts: DataFrame, as_of: datetime | str | None = None) ->
         .agg(F.max_by(F.struct("version", "topic", "effective_from", "contract"), "version").alias("c"))
         .select("c.*")
     )
-    rows = latest.limit(MAX_CONTRACT_ROWS + 1).collect()
-    if len(rows) > MAX_CONTRACT_ROWS:
-        raise ValueError("contract table is larger than expected for configuration")
+    rows = latest.collect()
     out: dict[str, Contract] = {}
     for r in rows:
         c = parse_contract(r["contract"], version=r["version"], topic=r["topic"], effective_from=r["effective_from"])
@@ -181,7 +176,6 @@ def contract_versions(contracts: DataFrame, table_name: str) -> list[Contract]:
     rows = (
         contracts.where(F.col("table_name") == table_name)
         .select("version", "topic", "effective_from", "contract")
-        .limit(MAX_CONTRACT_ROWS + 1)
         .collect()
     )
     return sorted(

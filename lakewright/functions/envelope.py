@@ -59,5 +59,5 @@ def key_object_text(key: Column) -> Column:
 
 
 def mongo_key_id(key: Column) -> Column:
-    """The document id text a MongoDB key carries in `payload.id` (extended JSON)."""
-    return F.get_json_object(key, "$.payload.id")
+    """The document id text a MongoDB key carries as `id`, wrapped in `payload` or not."""
+    return F.coalesce(F.get_json_object(key, "$.payload.id"), F.get_json_object(key, "$.id"))

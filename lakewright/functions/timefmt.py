@@ -12,11 +12,18 @@ from pyspark.sql import Column, functions as F
 
 DAY_MS = 86_400_000
 HOUR_MS = 3_600_000
+# Years 1 to 9999, the range of timestamps; later or earlier numbers are no times.
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
+
+
+def valid_ms(ms: Column) -> Column:
+    """An epoch-ms time within the range of timestamps, else NULL."""
+    return F.when(ms.between(FIRST_MS, LAST_MS), ms)
 
 
 def second_timestamp(ms: Column) -> Column:
-    """Epoch milliseconds to a timestamp truncated to the second (NULL stays NULL)."""
-    return F.timestamp_seconds(F.floor(ms / F.lit(1000)))
+    """Epoch milliseconds to a timestamp truncated to the second (NULL and times out of range give NULL)."""
+    return F.timestamp_seconds(F.floor(valid_ms(ms) / F.lit(1000)))
 
 
 def partition_timestamp(ms: Column) -> Column:
@@ -25,7 +32,7 @@ def partition_timestamp(ms: Column) -> Column:
 
 
 def utc_date_of_ms(ms: Column) -> Column:
-    return F.date_from_unix_date(F.floor(ms / F.lit(DAY_MS)).cast("int"))
+    return F.date_from_unix_date(F.floor(valid_ms(ms) / F.lit(DAY_MS)).cast("int"))
 
 
 def utc_day(ts: Column) -> Column:

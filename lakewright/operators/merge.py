@@ -31,7 +31,8 @@ def _key_bytes(df: DataFrame, keys: list[str]) -> int:
     """Rough bytes per key row in a broadcast hash relation."""
     widths = {"bigint": 8, "int": 4, "double": 8, "boolean": 1, "timestamp": 8, "date": 4}
     types = dict(df.dtypes)
-    return 16 + sum(widths.get(types[k], 64) for k in keys)
+    # A null-safe join keeps rows in a general hash table: pointers and headers besides the key.
+    return 64 + sum(widths.get(types[k], 64) for k in keys)
 
 
 def _bounded_broadcast(key_set: DataFrame, keys: list[str], limit_bytes: int) -> DataFrame:
@@ -149,6 +150,7 @@ def overlay(
     time_col: str = "_ts_ms",
     broadcast_key_bytes: int = BROADCAST_KEY_BYTES,
     prepare_changed: Callable[[DataFrame], DataFrame] | None = None,
+    lazy: bool = False,
 ) -> DataFrame:
     """Snapshot overlaid with changes: one row per key, any change beating the snapshot.
 
@@ -156,8 +158,11 @@ def overlay(
     changes over the key's snapshot row (which ranks first). Keys without
     changes pass through unchanged, in the snapshot's own layout. Deleted rows
     stay, flagged. `prepare_changed` is applied to the changed rows only (for
-    example to group them by the day they are written to).
+    example to group them by the day they are written to). With `lazy`, nothing runs until
+    the result is read, and Spark chooses the joins by the sizes it then finds.
     """
+    keep = (lambda df: df) if lazy else cut_lineage
+    bounded = (lambda df, *_: df) if lazy else _bounded_broadcast
     prep = prepare_changed or (lambda df: df)
     d = dialect_of(contract.source_type)
     keys = list(contract.constraint_keys)
@@ -165,13 +170,13 @@ def overlay(
     ranked = _ranked_changes(changes, contract, time_col)
 
     if not d.fold:
-        changed = cut_lineage(latest_per_key(ranked, keys, cols, d, time_col=time_col, rank_col="_rank"))
-        key_set = _bounded_broadcast(changed.select(*keys), keys, broadcast_key_bytes)
+        changed = keep(latest_per_key(ranked, keys, cols, d, time_col=time_col, rank_col="_rank"))
+        key_set = bounded(changed.select(*keys), keys, broadcast_key_bytes)
         unchanged = _key_join(snapshot.select(*cols), key_set, keys, "left_anti")
         return unchanged.unionByName(prep(changed))
 
-    change_keys = cut_lineage(ranked.select(*keys).distinct())
-    key_set = _bounded_broadcast(change_keys, keys, broadcast_key_bytes)
+    change_keys = keep(ranked.select(*keys).distinct())
+    key_set = bounded(change_keys, keys, broadcast_key_bytes)
     base = snapshot.select(*cols)
     unchanged = _key_join(base, key_set, keys, "left_anti")
     touched = _as_ranked(_key_join(base, key_set, keys, "left_semi"), contract, time_col)

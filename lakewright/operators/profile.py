@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window, functions as F, types as T
 # Columns with at most this many distinct values get value counts.
 LOW_CARDINALITY = 120
 # HyperLogLog relative standard deviation of the approximate distinct count.
-APPROX_RSD = 0.05
+APPROX_RSD = 0.02
 # Candidate columns for exact value counts: approximate count up to this many.
 # Below a few hundred values the sketch is all but exact, so no column with at
 # most LOW_CARDINALITY values is missed.
@@ -153,8 +153,10 @@ def profile_columns(df: DataFrame) -> DataFrame:
     stats, counts = profile(df)
     distinct = counts.where(F.col("value").isNotNull()).groupBy("column_name").agg(F.count(F.lit(1)).alias("_d"))
     hist = (
-        counts.groupBy("column_name")
-        .agg(F.map_from_entries(F.collect_list(F.struct(F.coalesce("value", F.lit(NULL_KEY)), "count"))).alias("histogram"))
+        counts.groupBy("column_name", F.coalesce("value", F.lit(NULL_KEY)).alias("value"))
+        .agg(F.sum("count").alias("count"))
+        .groupBy("column_name")
+        .agg(F.map_from_entries(F.collect_list(F.struct("value", "count"))).alias("histogram"))
         .join(distinct, "column_name", "left")
         .where(F.coalesce(F.col("_d"), F.lit(0)) <= LOW_CARDINALITY)
         .select("column_name", "histogram")

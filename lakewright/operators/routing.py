@@ -10,12 +10,15 @@ and in streaming, so both keep and drop the same messages.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, functions as F
 
 from lakewright.contracts import INGEST_SOURCES, Contract
 from lakewright.functions.coerce import is_numeric_text
 from lakewright.functions.envelope import integer_text_to_long, parse_envelope, parse_source
+from lakewright.functions.timefmt import valid_ms
 from lakewright.operators.stage import compute_once
 
 # Rejection reasons, in the order the checks run.
@@ -84,14 +87,12 @@ def topic_route(messages: DataFrame, contracts: Mapping[str, Contract]) -> DataF
 def topic_prefilter(contract: Contract) -> Column:
     """A cheap filter that keeps every topic routing to `contract` (pushed to the scan).
 
-    Any topic routed to the table ends in ``.database.table``; the contract's
-    own topic tells how its table name splits. Without one, no prefilter.
+    Any topic routed to the table ends in ``.database.table``, where the two parts joined
+    by an underscore give the table's name; each underscore may be the one between them.
     """
-    if contract.topic and contract.topic.count(".") == 2:
-        _, tdb, ttbl = contract.topic.split(".")
-        if f"{tdb}_{ttbl}" == contract.table_name:
-            return F.col("topic").endswith(f".{tdb}.{ttbl}")
-    return F.lit(True)
+    name = contract.table_name
+    splits = [f".{name[:i]}.{name[i + 1 :]}" for i, c in enumerate(name) if c == "_"]
+    return reduce(or_, (F.col("topic").endswith(end) for end in splits), F.lit(False))
 
 
 def classify(messages: DataFrame, contracts: Mapping[str, Contract]) -> DataFrame:
@@ -122,7 +123,7 @@ def classify(messages: DataFrame, contracts: Mapping[str, Contract]) -> DataFram
         _source_json=p["source"],
         _src=parse_source(p["source"]),
     )
-    df = df.withColumn("_event_ms", integer_text_to_long(F.col("_src.ts_ms")))
+    df = df.withColumn("_event_ms", valid_ms(integer_text_to_long(F.col("_src.ts_ms"))))
 
     env = F.col("_env")
     not_object = env.isNull() | (

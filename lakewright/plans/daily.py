@@ -90,7 +90,7 @@ def snapshot_source(
     other is rebalanced by day, which also compacts accumulated files.
     """
     pooled = snapshot_path(run.pool, contract, run_date)
-    if path_exists(spark, pooled):
+    if path_exists(spark, f"{pooled}/_SUCCESS"):  # else its write never finished
         snapshot = snapshot_scan(spark, pooled, contract)
         return snapshot, contract.partition is not None and _laid_out_by_day(spark, pooled)
     base = run.base_snapshots.get(contract.table_name)
@@ -132,9 +132,9 @@ def run_table(
     decoded = decode_table(messages, contract, contracts).persist()
     try:
         write_quarantine(table_rejects(decoded), run.quarantine, run_date, contract.table_name)
-        decoded = accepted(decoded)
-        lake_append(raw_changes(decoded, contract).drop("partition", "offset"), lake_path(run.lake, contract))
-        changes = curate(decoded, contract)
+        kept = accepted(decoded)
+        lake_append(raw_changes(kept, contract).drop("partition", "offset"), lake_path(run.lake, contract))
+        changes = curate(kept, contract)
         if laid_out:
             # Unchanged rows keep the layout they were read in; only changed rows move.
             merged = snapshot_merge(

@@ -15,7 +15,9 @@ back.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -35,12 +37,12 @@ from lakewright.operators.decode import (
 )
 from lakewright.operators.merge import net_changes, snapshot_merge
 from lakewright.operators.quarantine import rejected_messages
-from lakewright.operators.realtime import changed_rows, publish_view, realtime_view, unchanged_rows
+from lakewright.operators.realtime import LiveView, changed_rows, publish_view, realtime_view, unchanged_rows
 from lakewright.operators.routing import topic_route
 from lakewright.functions.envelope import mongo_key_id
 from lakewright.plans.daily import DailyRun, daily_pipeline, next_day
 from lakewright.plans.validation import ValidationRun, validation_pipeline
-from lakewright.session import work_dir
+from lakewright.session import cut_lineage, work_dir
 from lakewright.sources.lake import lake_append, lake_path, read_lake
 from lakewright.sources.messages import (
     change_range_scan as scan_range,
@@ -48,7 +50,7 @@ from lakewright.sources.messages import (
     read_message_stream,
     read_messages,
 )
-from lakewright.sources.snapshots import read_published, snapshot_path, snapshot_publish, snapshot_scan
+from lakewright.sources.snapshots import PARTITION_TYPES, partition_start, read_published, snapshot_path, snapshot_publish, snapshot_scan
 from lakewright.sources.tables import read_table, table_path
 from lakewright.streaming.ingest import (
     create_log_table,
@@ -337,6 +339,19 @@ def snapshot_publish_orders(spark: SparkSession, folder: str, run_date: str = RU
     return publish_view(spark, f"daily_{c.table_name}", read_published(spark, path, c))
 
 
+def snapshot_partition_types(spark: SparkSession, folder: str, run_date: str = RUN_DATE) -> DataFrame:
+    """Rows per partition of the merged orders snapshot, published by hour, day, month and year."""
+    c, pool = _contracts(spark, folder)[ORDERS], work_dir(spark, "layouts")
+    merged = cut_lineage(merge_orders_snapshot(spark, folder, run_date))
+    out = []
+    for kind in PARTITION_TYPES:
+        laid = replace(c, partition=replace(c.partition, partition_type=kind))
+        path = snapshot_publish(merged, f"{pool}/{kind}", laid, next_day(run_date))
+        parts = spark.read.parquet(path).groupBy(partition_start(laid).alias("partition_start")).agg(F.count("*").alias("row_count"))
+        out.append(parts.select(F.lit(kind).alias("partition_type"), "partition_start", "row_count"))
+    return reduce(DataFrame.unionByName, out)
+
+
 # --- Daily runs ----------------------------------------------------------------------------
 
 def _daily_run(spark: SparkSession, folder: str) -> DailyRun:
@@ -673,8 +688,8 @@ def changed_snapshot_rows(spark: SparkSession, folder: str) -> DataFrame:
 def _view(spark: SparkSession, folder: str, table: str) -> DataFrame:
     root, contracts = ingest(spark, folder)
     c = contracts[table]
-    view = realtime_view(_snapshot(spark, folder, c), read_log(spark, root, c), c)
-    return publish_view(spark, f"{c.table_name}_real_time", view)
+    view = LiveView(lambda: _snapshot(spark, folder, c), lambda: read_log(spark, root, c), c)
+    return publish_view(spark, f"{c.table_name}_real_time", view.read())
 
 
 def realtime_orders_view(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from lakewright.contracts import Contract
-from lakewright.functions.timefmt import utc_day
+from lakewright.functions.timefmt import hour_label
 
 AUDIT_COLUMN = "_audit_write_time"
 DAY_COLUMN = "_partition_day"
@@ -33,9 +33,21 @@ def snapshot_scan(spark: SparkSession, path: str, contract: Contract) -> DataFra
     return df.select(*contract.snapshot_columns)
 
 
+# Characters of a time label yyyy-MM-ddTHH that name a partition of each type.
+PARTITION_TYPES = {"HOUR": 13, "DAY": 10, "MONTH": 7, "YEAR": 4}
+
+
 def partition_day(contract: Contract):
-    """The day bucket of the contract's partition column (NULL stays NULL)."""
-    return utc_day(F.col(contract.partition.partition_column)).cast("string")
+    """The partition label of a row: its hour, day, month or year in UTC (NULL stays NULL)."""
+    label = hour_label(F.unix_millis(F.col(contract.partition.partition_column)))
+    return F.substring(label, 1, PARTITION_TYPES[contract.partition.partition_type.upper()])
+
+
+def partition_start(contract: Contract):
+    """The first moment of a row's partition, as a timestamp."""
+    label, start = partition_day(contract), "0001-01-01T00"
+    full = F.concat(label, F.substring(F.lit(start), F.length(label) + 1, F.lit(len(start))), F.lit(":00:00Z"))
+    return full.cast("timestamp")
 
 
 def group_by_day(rows: DataFrame, contract: Contract) -> DataFrame:

@@ -50,6 +50,7 @@ LOG_TAIL = ["_op", "_ts_partition", "_table_name", "_source", "_audit_write_time
 LOG_STORED = ["topic", "timestamp"]
 CONTRACT_DIR = "_contract"
 RETENTION_DIR = "_retention"
+TYPES_DIR = "_types"
 
 
 def log_columns(contract: Contract) -> list[str]:
@@ -184,6 +185,11 @@ def evolve_log_schema(
     for name in old_types.keys() & new_types.keys():
         if old_types[name] != new_types[name]:
             raise TypeError(f"{contract.table_name}.{name} changes type {old_types[name]} -> {new_types[name]}")
+    # Types of all fields the log ever had: files written under a dropped field are still there.
+    ever = json.loads(_read_text(spark, f"{log_path(root, contract)}/{TYPES_DIR}") or "{}") | old_types
+    for name in ever.keys() & new_types.keys():
+        if ever[name] != new_types[name]:
+            raise TypeError(f"{contract.table_name}.{name} was {ever[name]} before; it can't return as {new_types[name]}")
     out = []
     new_schema = {f.name: f.dataType.simpleString() for f in log_schema(contract).fields}
     old_schema = {f.name: f.dataType.simpleString() for f in log_schema(old).fields}
@@ -197,6 +203,7 @@ def evolve_log_schema(
             continue
         out.append((contract.table_name, name, dtype, "added"))
     if old_types != new_types:
+        _write_text(spark, f"{log_path(root, contract)}/{TYPES_DIR}", json.dumps(ever | new_types))
         _write_text(spark, f"{log_path(root, contract)}/{CONTRACT_DIR}", json.dumps(contract.raw))
     return out
 
@@ -296,18 +303,23 @@ def start_ingest(
     available_now: bool = True,
     processing_time: str | None = None,
     dedupe_horizon: str = "2 days",
+    deduplicate: bool = True,
 ) -> StreamingQuery:
     """Start the ingest query; with `available_now` it stops when the input is drained.
 
     Each table's log is first created from its contract, or brought in line
-    with a changed contract (a field whose type changed stops the start).
+    with a changed contract (a field whose type changed stops the start). File dumps may hold
+    a message twice; a broker with a checkpoint delivers each once, so pass `deduplicate=False`.
     """
     spark = stream.sparkSession
     for contract in contracts.values():
         evolve_log_schema(spark, root, contract)
     cutoff = expiry_cutoff_ms(now, expiry_ms)
-    deduped = stream.withWatermark("timestamp", dedupe_horizon).dropDuplicatesWithinWatermark(MESSAGE_ID)
-    writer = deduped.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+    if deduplicate:
+        # By time of arrival: broker times of lagging partitions or old backlogs drop nothing.
+        arrived = stream.withColumn("_arrived", F.current_timestamp()).withWatermark("_arrived", dedupe_horizon)
+        stream = arrived.dropDuplicatesWithinWatermark(MESSAGE_ID).drop("_arrived")
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
         lambda df, bid: process_batch(df, bid, contracts, root, cutoff)
     )
     if available_now:
