@@ -102,8 +102,8 @@ def _summary(block: pa.Table, answers: pa.Table) -> pa.Table:
     after, alone = (p[trains] for p in found.estimates(deleted=1))
     width = CELLS * TENS + 1
     cells, which = np.unique((found.frequency[trains] * width + _cell(after)) * width + _cell(alone), return_inverse=True)
-    sums = [np.bincount(which, w, len(cells)) for w in (None, after, alone)]
-    return pa.table({"frequency": (cells // width**2).astype(np.int32), "cell": cells, "n": sums[0].astype(float), "after": sums[1], "alone": sums[2], "types": np.full(len(cells), found.types)})
+    sums = [np.bincount(which, w, len(cells)).astype(float) for w in (None, after, alone)]
+    return pa.table({"frequency": (cells // width**2).astype(np.int32), "cell": cells, "n": sums[0], "after": sums[1], "alone": sums[2], "types": np.full(len(cells), found.types)})
 
 
 def _maximise(cells: pa.Table) -> pa.Table:
