@@ -10,10 +10,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakewright.llm.text import ALPHANUMERIC, Words, mix, per_text
+from lakewright.llm.text import ALPHANUMERIC, Words, mix, per_text, sample_groups
 
 #: Bytes of a letter sequence. Words are followed by a blank, shorter ones fill up with blanks.
 GRAM = 5
@@ -76,16 +76,18 @@ class LanguageFilter:
 def fit_languages(docs: DataFrame, most: int = 3000, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageFilter:
     """Learn which letter sequences each language has, from documents of known language.
 
-    most: documents used of each language, those first in the order of a hash of their id;
+    most: about how many documents of each language are used, chosen by a hash of their id;
     this bounds the filter's content. Sequences of a single document are left out, unless a
-    language has few documents. Raises ValueError if no document has a language.
+    language has few documents. Raises ValueError if no document has a language, or if there
+    are more than 64 languages.
     """
-    turn = Window.partitionBy("lang").orderBy("turn")
-    chosen = docs.where(F.col(lang_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.xxhash64(F.lit(8), id_col).alias("turn")).withColumn("n", F.row_number().over(turn)).where(F.col("n") <= most)
-    sizes = {r["lang"]: r["n"] for r in chosen.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    known = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
+    sizes = {r["lang"]: r["n"] for r in known.where("lang is not null").groupBy("lang").agg(F.count("*").alias("n")).limit(65).collect()}
     names = sorted(sizes, key=lambda x: (-sizes[x], x))
     if not names:
         raise ValueError("no document has a known language")
+    if len(names) > 64:
+        raise ValueError("a slot has room for 64 languages")
 
     def count(batches):
         for batch in batches:
@@ -93,7 +95,7 @@ def fit_languages(docs: DataFrame, most: int = 3000, id_col: str = "doc_id", tex
             once = np.unique(np.column_stack([row.astype(np.uint64), keys]), axis=0) if len(keys) else np.zeros((0, 2), np.uint64)
             yield pa.RecordBatch.from_arrays([batch["lang"].take(pa.array(once[:, 0].astype(np.int64))), pa.array(once[:, 1].astype(np.int64))], names=["lang", "gram"])
 
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen.select("id", "lang")), "id").select("lang", "text")
+    texts = sample_groups(known, "lang", most, "id", seed=8).select("lang", "text")
     kept = texts.mapInArrow(count, "lang string, gram bigint").groupBy("lang", "gram").agg(F.count("*").alias("n"))
     few = [x for x in names if sizes[x] < 50]
     table = kept.where((F.col("n") > 1) | F.col("lang").isin(few)).select("lang", "gram").toPandas()

@@ -150,3 +150,15 @@ def keep_texts(docs: DataFrame, keep: Callable[[pa.Array], np.ndarray], text_col
             yield batch.filter(pa.array(keep(batch[text_col])))
 
     return docs.mapInArrow(run, docs.schema)
+
+
+def sample_groups(rows: DataFrame, group: str, most: int, id_col: str = "doc_id", seed: int = 0) -> DataFrame:
+    """About `most` rows of each value of `group`, chosen by a hash of their id; smaller groups whole.
+
+    Each row is judged on its own after one count, so that no task gathers a group. Rows
+    without a group or an id are left out. `turn` is added, a number to split the sample by.
+    """
+    sizes = rows.where(F.col(group).isNotNull()).groupBy(F.col(group).alias("size of")).agg(F.count("*").alias("size"))
+    turn = F.xxhash64(F.lit(seed), id_col)
+    chosen = F.shiftrightunsigned(turn, 11) < F.lit(float(1 << 53)) * most / F.col("size")
+    return rows.join(F.broadcast(sizes), F.col(group) == F.col("size of")).where(F.col(id_col).isNotNull() & chosen).drop("size of", "size").withColumn("turn", turn)
