@@ -1,10 +1,12 @@
 """Token counts of a byte-pair encoding, by a transducer compiled from its merge table.
 
-Reading a word symbol by symbol, the encoding of what has been read always ends in one
-token, found from the tokens of shorter beginnings. So a word's beginnings are states, and
-each transition carries the number of tokens by which the encoding grows or shrinks.
-At white space the transducer is back in its first state, hence the counts of words add up
-and a text's count is a difference of prefix sums.
+Reading a piece of text byte by byte, the encoding of what has been read always ends in one
+token, found from the tokens that ended at earlier places. Only places from which a token
+may still grow matter, so beginnings that agree on those share a state, and each transition
+carries the number of tokens by which the encoding grows or shrinks. All pieces of a batch
+pass through the transition table together, a byte at a time. At white space the transducer
+is back in its first state, hence the counts of words add up and a text's count is a
+difference of prefix sums.
 """
 
 from __future__ import annotations
@@ -14,13 +16,17 @@ import os
 import unicodedata
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
 from lakewright.llm.text import UNSPACED, Words, per_text
 
-#: States and words a task remembers before it starts afresh.
-MOST_STATES, MOST_KNOWN = 300_000, 400_000
+#: States, and pairs of tokens, that a task remembers before it starts afresh.
+MOST_STATES, MOST_PAIRS = 100_000, 400_000
+#: Marks a transition that has not been needed yet.
+NEW = -1
 
 
 def _byte_symbols() -> list[str]:
@@ -42,21 +48,34 @@ class Transducer:
         self.special = regex.compile("|".join(regex.escape(t["content"]) for t in spec["added_tokens"]) or r"(?!)")
         pattern = next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.pieces = regex.compile(pattern)
-        self.known: dict[int, int] = {}
+        self.longer = {t[:i] for t in self.vocab for i in range(1, len(t.removesuffix(self.end)))}
         self.apart: dict[tuple[str, str], bool] = {}
         self._reset()
 
     def _reset(self) -> None:
-        #: A state: its transitions, the state before, the symbol read, the last token, the tokens so far.
-        self.start = ({}, None, "", "", 0)
-        self.states = 1
+        """Forget all states but the first.
+
+        A state lists the places from which a token may still grow, the nearest first: what
+        was read since, the token that ended there, and the tokens emitted since.
+        """
+        self.states = [(("", "", 0),)]
+        self.number = {self.states[0]: 0}
+        self._make_room(1024)
+
+    def _make_room(self, size: int) -> None:
+        """Tables by state and byte: the next state, the tokens emitted, and those if the piece ends there."""
+        tables = [np.full((size, 256), NEW, np.int32), np.zeros((size, 256), np.int16), np.full((size, 256), np.iinfo(np.int16).min, np.int16)]
+        if len(self.states) > 1:
+            for table, old in zip(tables, (self.next, self.emitted, self.last), strict=True):
+                table[: len(old)] = old
+        self.next, self.emitted, self.last = tables
 
     def _stay_apart(self, left: str, right: str) -> bool:
         """Whether two tokens that follow each other are never merged across their border."""
         if (known := self.apart.get((left, right))) is None:
             parts = self._merged([*self._split(left), *self._split(right)])
             known = self.apart[left, right] = parts == ([left, right] if left else [right])
-            if len(self.apart) > MOST_KNOWN:
+            if len(self.apart) > MOST_PAIRS:
                 self.apart.clear()
         return known
 
@@ -80,56 +99,77 @@ class Transducer:
             parts = merged
         return parts
 
-    def _step(self, state: tuple, symbol: str) -> tuple[tuple, int]:
-        """The next state and the tokens emitted on the way to it (possibly negative)."""
-        token, at, vocab, apart = symbol, state, self.vocab, self.apart
-        while True:
-            if token in vocab:
-                left = at[3]
-                known = apart.get((left, token))
-                if self._stay_apart(left, token) if known is None else known:
-                    break
-            if at[1] is None:
-                raise ValueError(f"no token ends in {symbol!r}")
-            token, at = at[2] + token, at[1]
-        new = ({}, state, symbol, token, at[4] + 1)
-        self.states += 1
-        state[0][symbol] = found = new, new[4] - state[4]
-        return found
-
-    def piece(self, piece: str) -> int:
-        """Tokens of one piece of text between the borders that no token crosses."""
-        symbols = list(piece) if piece.isascii() and piece.isprintable() else [self.symbols[b] for b in piece.encode()]
-        symbols[-1] += self.end
-        state, count = self.start, 0
-        for symbol in symbols:
-            state, emitted = state[0].get(symbol) or self._step(state, symbol)
-            count += emitted
-        return count
-
-    def word(self, word: str) -> int:
-        """Tokens of text without white space at its borders; special tokens count as one."""
-        if self.states > MOST_STATES:
+    def _emit(self, state: int, symbol: str, end: str) -> tuple[str, int]:
+        """The token in which the encoding ends after one more symbol, and how many tokens that adds."""
+        for since, left, emitted in self.states[state]:
+            token = since + symbol + end
+            if token in self.vocab and self._stay_apart(left, token):
+                return token, 1 - emitted
+        raise ValueError(f"no token ends in {symbol!r}")
+
+    def _add_move(self, state: int, byte: int) -> None:
+        symbol = self.symbols[byte]
+        token, more = self._emit(state, symbol, "")
+        grown = [(since + symbol, left, emitted + more) for since, left, emitted in self.states[state] if since + symbol in self.longer]
+        new = (("", token, 0), *grown)
+        if (number := self.number.get(new)) is None:
+            number = self.number[new] = len(self.states)
+            self.states.append(new)
+            if number == len(self.next):
+                self._make_room(2 * number)
+        self.next[state, byte], self.emitted[state, byte] = number, more
+
+    def _add_last(self, state: int, byte: int) -> None:
+        self.last[state, byte] = self._emit(state, self.symbols[byte], self.end)[1]
+
+    def pieces_tokens(self, pieces: list[bytes]) -> np.ndarray:
+        """Tokens of each piece of text between the borders that no token crosses."""
+        if len(self.states) > MOST_STATES:
             self._reset()
-        if word.isascii() and word.isalpha():
-            return self.piece(word.lower())
-        count = len(self.special.findall(word))
-        for plain in self.special.split(word) if count else [word]:
-            lower = "".join([c.lower() for c in unicodedata.normalize("NFC", plain)])
-            count += sum(map(self.piece, self.pieces.findall(lower)))
-        return count
+        size = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        order = np.argsort(-size, kind="stable")
+        at = (np.cumsum(size) - size)[order]
+        data = np.frombuffer(b"".join(pieces), np.uint8)
+        longer = len(size) - np.cumsum(np.bincount(size, minlength=1))
+        state, count, active = np.zeros(len(size), np.int64), np.zeros(len(size), np.int64), len(size)
+        for i, more in enumerate(longer[1:].tolist()):
+            # Pieces up to `more` go on after this byte, those up to `active` end with it.
+            byte = data[at[:active] + i]
+            for a, b, table, add, unknown in ((more, active, "last", self._add_last, np.iinfo(np.int16).min), (0, more, "next", self._add_move, NEW)):
+                here, read = state[a:b], byte[a:b]
+                missing = getattr(self, table)[here, read] == unknown
+                if missing.any():
+                    for key in np.unique(here[missing] << 8 | read[missing]).tolist():
+                        add(key >> 8, key & 255)
+            count[more:active] += self.last[state[more:active], byte[more:]]
+            count[:more] += self.emitted[state[:more], byte[:more]]
+            state[:more] = self.next[state[:more], byte[:more]]
+            active = more
+        out = np.empty(len(size), np.int64)
+        out[order] = count
+        return out
+
+    def _plain(self, text: str) -> list[str]:
+        """The pieces of text without special tokens."""
+        lower = text.lower() if text.isascii() else "".join([c.lower() for c in unicodedata.normalize("NFC", text)])
+        return self.pieces.findall(lower)
+
+    def words_tokens(self, words: list[str]) -> np.ndarray:
+        """Tokens of strings without white space at their borders; special tokens count as one."""
+        special = np.zeros(len(words), np.int64)
+        if self.special.search("\n".join(words)):
+            special += [len(self.special.findall(w)) for w in words]
+        found = [[p for part in self.special.split(w) for p in self._plain(part)] if n else self._plain(w) for w, n in zip(words, special.tolist(), strict=True)]
+        each = self.pieces_tokens([p.encode() for pieces in found for p in pieces])
+        ends = np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
+        return special + np.diff(np.concatenate([[0], np.cumsum(each)])[ends], prepend=0)
 
     def count(self, texts) -> np.ndarray:
         """Tokens of each text of an Arrow column."""
         words = Words(texts, UNSPACED)
-        kinds, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
-        if len(self.known) > MOST_KNOWN:
-            self.known.clear()
-        each = np.empty(len(kinds), np.int64)
-        for i, (kind, at) in enumerate(zip(kinds.tolist(), first.tolist(), strict=True)):
-            if (n := self.known.get(kind)) is None:
-                n = self.known[kind] = self.word(words.word(at).decode())
-            each[i] = n
+        _, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
+        data = words.data.tobytes()
+        each = self.words_tokens([data[a:b].decode() for a, b in zip(words.starts[first].tolist(), words.ends[first].tolist(), strict=True)])
         return np.diff(np.concatenate([[0], np.cumsum(each[which])])[words.first])
 
 
@@ -147,6 +187,6 @@ def token_counts(docs: DataFrame, tokenizer: str | None = None, id_col: str = "d
     def score(texts):
         if not made:
             made.append(Transducer(definition))
-        return {"n_bytes": np.array([len(t.encode()) if t else 0 for t in texts.to_pylist()], np.int64), "n_tokens": made[0].count(texts)}
+        return {"n_bytes": pc.binary_length(texts).fill_null(0).cast(pa.int64()), "n_tokens": made[0].count(texts)}
 
     return per_text(docs, score, "n_bytes bigint, n_tokens bigint", id_col, text_col)
