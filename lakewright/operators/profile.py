@@ -55,6 +55,10 @@ def _q(name: str):
     return F.col(f"`{name}`")
 
 
+def _is_numeric(dtype: str) -> bool:
+    return dtype in _NUMERIC or dtype.startswith("decimal")
+
+
 def _column_stats(df: DataFrame) -> DataFrame:
     """One row per column with the single-scan statistics."""
     entries = []
@@ -62,7 +66,7 @@ def _column_stats(df: DataFrame) -> DataFrame:
     for i, (name, dtype) in enumerate(df.dtypes):
         c = _q(name)
         aggs += [F.count(c).alias(f"nn{i}"), F.approx_count_distinct(c, APPROX_RSD).alias(f"ad{i}")]
-        if dtype in _NUMERIC:
+        if _is_numeric(dtype):
             d = c.cast("double")
             aggs += [
                 F.min(d).alias(f"mn{i}"),
@@ -86,7 +90,7 @@ def _column_stats(df: DataFrame) -> DataFrame:
         nn = F.col(f"nn{i}")
         if dtype in ("bigint", "int", "smallint", "tinyint"):
             dt = F.lit("Integral")
-        elif dtype in ("double", "float", "decimal"):
+        elif _is_numeric(dtype):
             dt = F.lit("Fractional")
         elif dtype == "boolean":
             dt = F.lit("Boolean")
@@ -100,7 +104,7 @@ def _column_stats(df: DataFrame) -> DataFrame:
             )
         else:
             dt = F.lit("Unknown")
-        numeric = dtype in _NUMERIC
+        numeric = _is_numeric(dtype)
         rows.append(
             F.struct(
                 F.lit(name).alias("column_name"),
@@ -203,9 +207,8 @@ def suggest_column_type(stats: DataFrame) -> DataFrame:
 
 
 def suggest_non_negative(stats: DataFrame) -> DataFrame:
-    return stats.where(
-        F.col("spark_type").isin(*_NUMERIC) & (F.col("non_null") > 0) & (F.col("minimum") >= 0)
-    ).select("column_name", F.lit("IS_NON_NEGATIVE").alias("rule"))
+    numeric = F.col("spark_type").isin(*_NUMERIC) | F.col("spark_type").startswith("decimal")
+    return stats.where(numeric & (F.col("non_null") > 0) & (F.col("minimum") >= 0)).select("column_name", F.lit("IS_NON_NEGATIVE").alias("rule"))
 
 
 def suggest_categories(categories: DataFrame) -> DataFrame:

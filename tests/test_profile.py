@@ -106,6 +106,14 @@ def test_suggestions_follow_the_rules(table):
             assert name not in freq
 
 
+def test_decimals_are_profiled_like_other_numbers(spark):
+    df = spark.sql("select cast(id as decimal(12, 2)) / 4 as price, cast(-id as decimal(38, 0)) as debt from range(1, 301)")
+    got = {r["column_name"]: r for r in prof.profile_columns(df).collect()}
+    assert {r["data_type"] for r in got.values()} == {"Fractional"}
+    assert (got["price"]["minimum"], got["price"]["maximum"], got["debt"]["sum"]) == (0.25, 75.0, -45150.0)
+    assert [r["column_name"] for r in prof.suggest_non_negative(prof._column_stats(df)).collect()] == ["price"]
+
+
 def test_rule_suggestion_report_is_json(table):
     _, df = table
     rows = prof.suggestions(df).collect()
