@@ -69,8 +69,8 @@ def ask(blocked: DataFrame, count: int, names: list[str], questions: Callable[[p
     """Questions of each block about its keys, answered by range; one row for each block and range.
 
     questions: for a block, under each of `names`, a pair of sorted distinct keys and, or None, a number for each.
-    answer: gets the questions of all blocks about one range, in the order of the blocks,
-    and returns what each gets back, as the columns of `reply`.
+    answer: gets the questions of all blocks about one range, in the order of the blocks
+    and with the number of each as `block`, and returns what each gets back, as the columns of `reply`.
     """
 
     def put(block: pa.Table) -> pa.Table:
@@ -86,7 +86,7 @@ def ask(blocked: DataFrame, count: int, names: list[str], questions: Callable[[p
 
     def give(asked: pa.Table) -> pa.Table:
         rows = sorted(asked.to_pylist(), key=lambda r: r["block"])
-        back = answer([{n: (unpack_keys(r[n]), unpack(r[f"{n}_n"])) for n in names} for r in rows])
+        back = answer([{"block": r["block"]} | {n: (unpack_keys(r[n]), unpack(r[f"{n}_n"])) for n in names} for r in rows])
         places = pa.table({c: pa.array([r[c] for r in rows], pa.int32()) for c in ("block", "range")})
         for name in back[0]:
             places = places.append_column(name, pa.array([b[name] for b in back]))
