@@ -24,7 +24,7 @@ PAYLOAD_SCHEMA = T.StructType(
 )
 
 ENVELOPE_SCHEMA = T.StructType(
-    [T.StructField("payload", PAYLOAD_SCHEMA), T.StructField("_corrupt", _S)]
+    [T.StructField("message", T.StructType([T.StructField("payload", PAYLOAD_SCHEMA)])), T.StructField("_corrupt", _S)]
 )
 
 # Fields of the envelope's `source` object that any dialect uses.
@@ -38,9 +38,19 @@ SOURCE_SCHEMA = T.StructType(
 _INTEGER_TEXT = r"^\s*-?[0-9]+\s*$"
 
 
+def as_member(value: Column) -> Column:
+    """The value as the only member of an object, which text after the value makes invalid."""
+    return F.concat(F.lit('{"message":'), value, F.lit("}"))
+
+
 def parse_envelope(value: Column) -> Column:
-    """Struct<payload, _corrupt> for a message value; NULL for NULL or empty."""
-    return F.from_json(value, ENVELOPE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})
+    """Struct<message<payload>, _corrupt> for a message value; NULL for NULL."""
+    return F.from_json(as_member(value), ENVELOPE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})
+
+
+def is_object(value: Column) -> Column:
+    """Whether a text is one JSON object, with nothing after it."""
+    return F.json_object_keys(value).isNotNull() & F.json_object_keys(as_member(value)).isNotNull()
 
 
 def parse_source(source_text: Column) -> Column:

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, functions as F, types as T
 from lakewright.contracts import Contract
 from lakewright.dialects import dialect_of
 from lakewright.functions.coerce import coerce_text, unwrap_wrapped, wrapper_struct
-from lakewright.functions.envelope import integer_text_to_long, key_object_text, mongo_key_id
+from lakewright.functions.envelope import integer_text_to_long, key_object_text, mongo_key_id, parse_source
 from lakewright.functions.timefmt import hour_label, partition_timestamp
 from lakewright.operators.routing import classify, partition_check, topic_prefilter
 from lakewright.operators.stage import compute_once
@@ -141,8 +141,20 @@ def row_image(contract: Contract) -> Column:
     return F.when(op == "d", F.col("_before")).otherwise(F.col("_after"))
 
 
-def _text_schema(contract: Contract) -> T.StructType:
-    return T.StructType([T.StructField(n, T.StringType()) for n in contract.field_names])
+def _image_schema(contract: Contract) -> T.StructType:
+    """Fields are read as text, but booleans as such: the text "true" is none."""
+    return T.StructType([T.StructField(f.name, T.BooleanType() if f.type == "BOOLEAN" else T.StringType()) for f in contract.fields])
+
+
+def parse_image(df: DataFrame, contract: Contract) -> DataFrame:
+    """Add `_fields`, the contract's fields as `_image` holds them (MongoDB extended JSON unwrapped)."""
+    df = compute_once(df, _text=F.from_json(F.col("_image"), _image_schema(contract)))
+    if not dialect_of(contract.source_type).fold:
+        return df.withColumn("_fields", F.col("_text"))
+    texts = [f.name for f in contract.fields if f.type != "BOOLEAN"]
+    df = compute_once(df, _wrapped=F.struct(*[wrapper_struct(F.col("_text")[n]).alias(n) for n in texts]))
+    values = {n: unwrap_wrapped(F.col("_wrapped")[n], F.col("_text")[n]) for n in texts}
+    return df.withColumn("_fields", F.struct(*[values.get(n, F.col("_text")[n]).alias(n) for n in contract.field_names]))
 
 
 def decode_table(messages: DataFrame, contract: Contract, contracts: Mapping[str, Contract]) -> DataFrame:
@@ -151,20 +163,10 @@ def decode_table(messages: DataFrame, contract: Contract, contracts: Mapping[str
     `_fields` is the image parsed into the contract's fields as text (MongoDB
     extended JSON unwrapped). `_reason` is NULL for accepted messages.
     """
-    d = dialect_of(contract.source_type)
     df = classify(messages.where(topic_prefilter(contract)), contracts).where(
         (F.col("_source") == contract.source_type) & (F.col("_table_name") == contract.table_name)
     )
-    df = compute_once(df, _image=row_image(contract))
-    df = compute_once(df, _text=F.from_json(F.col("_image"), _text_schema(contract)))
-    if d.fold:
-        df = compute_once(df, _wrapped=F.struct(*[wrapper_struct(F.col("_text")[n]).alias(n) for n in contract.field_names]))
-        fields = F.struct(
-            *[unwrap_wrapped(F.col("_wrapped")[n], F.col("_text")[n]).alias(n) for n in contract.field_names]
-        )
-    else:
-        fields = F.col("_text")
-    df = df.withColumn("_fields", fields)
+    df = parse_image(compute_once(df, _image=row_image(contract)), contract)
     if contract.partition:
         src = F.col("_fields")[contract.partition.source_column]
         df = df.withColumn("_reason", partition_check(F.col("_reason"), src))
@@ -213,11 +215,31 @@ def raw_changes(decoded: DataFrame, contract: Contract) -> DataFrame:
     return accepted(decoded).select(*raw_columns(contract), "partition", "offset")
 
 
+def lake_changes(raw: DataFrame, contract: Contract) -> DataFrame:
+    """Rows of a table's raw lake typed onto a contract, as :func:`curate` types messages.
+
+    Rows archived twice stay twice; merges tolerate copies.
+    """
+    op = F.lower("op")
+    image = F.when(op == "d", F.col("before")).otherwise(F.col("after")) if dialect_of(contract.source_type).delete_image == "before" else F.col("after")
+    df = compute_once(raw, _op_lc=op, _image=image, _src=parse_source(F.col("source")))
+    df = df.withColumn("_event_ms", integer_text_to_long(F.col("_src.ts_ms")))
+    return parse_image(df, contract).select(*curated_columns(contract))
+
+
 # --- Typed changes -------------------------------------------------------------------
 
-def typed_fields(contract: Contract, fields: Column | None = None) -> list[Column]:
-    s = F.col("_fields") if fields is None else fields
-    return [coerce_text(s[f.name], f.type).alias(f.name) for f in contract.fields]
+def _text_only(name: str) -> Column:
+    """A field's text, but NULL if the image holds a bare true or false; only such texts are parsed again."""
+    text = F.col("_fields")[name]
+    bare = F.from_json(F.col("_image"), T.StructType([T.StructField(name, T.BooleanType())]))[name]
+    return F.when(text.isin("true", "false"), F.when(bare.isNull(), text)).otherwise(text)
+
+
+def typed_fields(contract: Contract) -> list[Column]:
+    """The contract's fields, typed, from `_fields` and `_image`."""
+    typed = {"BOOLEAN": lambda n: F.col("_fields")[n], "STRING": _text_only}
+    return [typed.get(f.type, lambda n, t=f.type: coerce_text(F.col("_fields")[n], t))(f.name).alias(f.name) for f in contract.fields]
 
 
 def curated_columns(contract: Contract) -> list[Column]:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from lakewright.contracts import INGEST_SOURCES, Contract
 from lakewright.functions.coerce import is_numeric_text
-from lakewright.functions.envelope import integer_text_to_long, parse_envelope, parse_source
+from lakewright.functions.envelope import integer_text_to_long, is_object, parse_envelope, parse_source
 from lakewright.functions.timefmt import valid_ms
 from lakewright.operators.stage import compute_once
 
@@ -111,7 +111,7 @@ def classify(messages: DataFrame, contracts: Mapping[str, Contract]) -> DataFram
         _table_name=r["table_name"],
         _env=parse_envelope(F.col("value")),
     )
-    p = F.col("_env.payload")
+    p = F.col("_env.message.payload")
     df = compute_once(
         df,
         _op=p["op"],
@@ -126,10 +126,8 @@ def classify(messages: DataFrame, contracts: Mapping[str, Contract]) -> DataFram
     df = df.withColumn("_event_ms", valid_ms(integer_text_to_long(F.col("_src.ts_ms"))))
 
     env = F.col("_env")
-    not_object = env.isNull() | (
-        env["_corrupt"].isNotNull() & F.json_object_keys(F.col("value")).isNull()
-    )
-    no_payload = env["_corrupt"].isNotNull() | env["payload"].isNull()
+    no_payload = env["_corrupt"].isNotNull() | env["message"]["payload"].isNull()
+    not_object = no_payload & ~is_object(F.col("value"))
     reason = (
         F.when(F.col("_source").isNull(), F.lit("bad_topic"))
         .when(~has_contract(F.col("_source"), F.col("_table_name"), contracts), F.lit("unknown_table"))

@@ -19,6 +19,7 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import date, datetime, timedelta, timezone
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -104,15 +105,8 @@ UNROUTED = "_unrouted"
 
 
 def write_quarantine(rejected: DataFrame, path: str, run_date: str, table: str) -> None:
-    """Replace one run date's rejected messages of one table (or of unrouted topics)."""
-    (
-        rejected.withColumn("run_date", F.lit(run_date))
-        .withColumn("table_name", F.lit(table))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_date", "table_name")
-        .parquet(path)
-    )
+    """Replace one run date's rejected messages of one table (or of unrouted topics), also by none."""
+    rejected.write.mode("overwrite").parquet(f"{path}/run_date={run_date}/table_name={table}")
 
 
 def run_table(
@@ -179,21 +173,24 @@ def daily_pipeline(
 
     write_quarantine(unrouted_messages(scoped, contracts), run.quarantine, run_date, UNROUTED)
 
+    scheduled = datetime.fromisoformat(run_date).replace(tzinfo=timezone.utc)
+    one_writer = Lock()
+
     def one(name: str) -> Outcome:
         started = clock()
         try:
             run_table(spark, scoped, contracts[name], contracts, run, run_date)
-            return Outcome(name, started, clock())
+            outcome = Outcome(name, started, clock())
         except Exception as exc:
-            return Outcome(name, started, clock(), error="".join(traceback.format_exception(exc)))
+            outcome = Outcome(name, started, clock(), error="".join(traceback.format_exception(exc)))
+        with one_writer:  # recorded at once, so that a run killed later need not repeat this table
+            audit_append(history_rows(spark, [outcome], group, scheduled), run.history, "scheduled_timestamp")
+        return outcome
 
     with ThreadPoolExecutor(max_workers=max(1, run.max_workers)) as pool:
         outcomes = list(pool.map(one, names))
 
-    scheduled = datetime.fromisoformat(run_date).replace(tzinfo=timezone.utc)
     rows = history_rows(spark, outcomes, group, scheduled)
-    if outcomes:
-        audit_append(rows, run.history, "scheduled_timestamp")
     failed = [o for o in outcomes if o.error is not None]
     if failed and raise_on_failure:
         raise RunFailed(f"{len(failed)} of {len(outcomes)} tables failed: {[o.table_name for o in failed]}")

@@ -32,6 +32,7 @@ from lakewright.operators.decode import (
     decode_table,
     dedupe_messages,
     flatten_patch,
+    lake_changes,
     patch_form,
     raw_changes,
 )
@@ -40,7 +41,7 @@ from lakewright.operators.quarantine import rejected_messages
 from lakewright.operators.realtime import LiveView, changed_rows, publish_view, realtime_view, unchanged_rows
 from lakewright.operators.routing import topic_route
 from lakewright.functions.envelope import mongo_key_id
-from lakewright.plans.daily import DailyRun, daily_pipeline, next_day
+from lakewright.plans.daily import DailyRun, backfill, daily_pipeline, next_day
 from lakewright.plans.validation import ValidationRun, validation_pipeline
 from lakewright.session import cut_lineage, work_dir
 from lakewright.sources.lake import lake_append, lake_path, read_lake
@@ -66,6 +67,7 @@ from lakewright.streaming.ingest import (
 RUN_DATE = "2026-03-14"
 GROUP = "bronze-daily"
 BACKFILL_GROUP = "bronze-backfill"
+BACKFILL_DATES = ("2026-03-14", "2026-03-15", "2026-03-16")
 VALIDATION_DATE = "2026-03-15"
 STREAM_CLOCK = "2026-03-16T09:30:00+00:00"
 RETENTION_CLOCK = "2026-03-17T06:00:00+00:00"
@@ -228,16 +230,33 @@ def _archive_rows(spark: SparkSession, folder: str, run_date: str) -> DataFrame:
     return out
 
 
+def _archive(spark: SparkSession, folder: str, run_date: str, contracts: dict[str, Contract], lake: str) -> None:
+    rows = _archive_rows(spark, folder, run_date)
+    for c in contracts.values():
+        lake_append(rows.where(F.col("table_name") == c.table_name).drop("table_name"), lake_path(lake, c))
+
+
+def lake_replay_orders(
+    spark: SparkSession, folder: str, dates: tuple[str, ...] = BACKFILL_DATES
+) -> DataFrame:
+    """Rebuild the orders snapshot from archived days, so that late changes lose to newer ones."""
+    contracts = _contracts(spark, folder)
+    c, lake = contracts[ORDERS], work_dir(spark, "lake")
+    for d in dates:
+        _archive(spark, folder, d, contracts, lake)
+    merged = snapshot_merge(_snapshot(spark, folder, c), lake_changes(read_lake(spark, lake_path(lake, c)), c), c)
+    path = snapshot_publish(merged, work_dir(spark, "pool"), c, next_day(dates[-1]))
+    return read_published(spark, path, c).drop("_audit_write_time")
+
+
 def raw_lake_archive(spark: SparkSession, folder: str, run_date: str = RUN_DATE) -> DataFrame:
     """Archive one day's accepted messages under lake/<source>/<table>, by event hour."""
     contracts = _contracts(spark, folder)
     lake = work_dir(spark, "lake")
-    rows = _archive_rows(spark, folder, run_date)
+    _archive(spark, folder, run_date, contracts, lake)
     out = None
     for c in contracts.values():
-        path = lake_path(lake, c)
-        lake_append(rows.where(F.col("table_name") == c.table_name).drop("table_name"), path)
-        back = read_lake(spark, path).select(
+        back = read_lake(spark, lake_path(lake, c)).select(
             F.lit(c.table_name).alias("table_name"), "ts_ms", "op", "before", "after", "source",
             F.col("_datetime_partition").cast("string").alias("_datetime_partition"),
         )
@@ -354,8 +373,8 @@ def snapshot_partition_types(spark: SparkSession, folder: str, run_date: str = R
 
 # --- Daily runs ----------------------------------------------------------------------------
 
-def _daily_run(spark: SparkSession, folder: str) -> DailyRun:
-    root = work_dir(spark, "daily")
+def _daily_run(spark: SparkSession, folder: str, output: str | None = None) -> DailyRun:
+    root = output or work_dir(spark, "daily")
     return DailyRun(
         lake=f"{root}/lake",
         pool=f"{root}/pool",
@@ -366,10 +385,13 @@ def _daily_run(spark: SparkSession, folder: str) -> DailyRun:
 
 
 def daily_snapshot_run(
-    spark: SparkSession, folder: str, run_date: str = RUN_DATE, group: str = GROUP
+    spark: SparkSession, folder: str, run_date: str = RUN_DATE, group: str = GROUP, output: str | None = None
 ) -> DataFrame:
-    """The daily batch for one group and date: one history row per pending table."""
-    run = _daily_run(spark, folder)
+    """The daily batch for one group and date: one history row per pending table.
+
+    Give each day's run the same `output` folder, and it merges onto the snapshot of the day before.
+    """
+    run = _daily_run(spark, folder, output)
     return daily_pipeline(
         spark,
         _messages(spark, folder),
@@ -382,18 +404,21 @@ def daily_snapshot_run(
     )
 
 
+def backfilled(
+    spark: SparkSession, folder: str, dates: tuple[str, ...] = BACKFILL_DATES, group: str = BACKFILL_GROUP
+) -> tuple[dict[str, Contract], DailyRun]:
+    """Run the batch day by day; returns the contracts and where the runs wrote."""
+    run = _daily_run(spark, folder)
+    contracts = _contracts(spark, folder)
+    backfill(spark, _messages(spark, folder), contracts, run, list(dates), group)
+    return contracts, run
+
+
 def daily_snapshot_backfill(
-    spark: SparkSession,
-    folder: str,
-    dates: tuple[str, ...] = ("2026-03-14", "2026-03-15", "2026-03-16"),
-    group: str = BACKFILL_GROUP,
+    spark: SparkSession, folder: str, dates: tuple[str, ...] = BACKFILL_DATES, group: str = BACKFILL_GROUP
 ) -> DataFrame:
     """Run the batch day by day; returns the orders snapshot after the last day."""
-    run = _daily_run(spark, folder)
-    contracts = _contracts(spark, folder)
-    msgs = _messages(spark, folder)
-    for d in dates:
-        daily_pipeline(spark, msgs, contracts, run, d, group)
+    contracts, run = backfilled(spark, folder, dates, group)
     c = contracts[ORDERS]
     return read_published(spark, snapshot_path(run.pool, c, next_day(dates[-1])), c).drop("_audit_write_time")
 
@@ -712,6 +737,24 @@ def realtime_deliveries_view(spark: SparkSession, folder: str) -> DataFrame:
     return _view(spark, folder, DELIVERIES)
 
 
+def realtime_rollover(
+    spark: SparkSession, folder: str, dates: tuple[str, ...] = BACKFILL_DATES, now: str = RETENTION_CLOCK
+) -> DataFrame:
+    """The real-time orders view after its daily table moved on and old log days expired.
+
+    The view is defined once, before the daily batches, and follows both changes.
+    """
+    root, contracts = ingest(spark, folder)
+    c = contracts[ORDERS]
+    daily = f"daily_{c.table_name}"
+    publish_view(spark, daily, _snapshot(spark, folder, c))
+    view = LiveView(lambda: spark.table(daily), lambda: read_log(spark, root, c), c)
+    _, run = backfilled(spark, folder, dates)
+    publish_view(spark, daily, read_published(spark, snapshot_path(run.pool, c, next_day(dates[-1])), c))
+    expire_log(spark, root, c, now, EXPIRY_MS)
+    return view.read()
+
+
 def snapshot_view_reconciliation(
     spark: SparkSession, folder: str, run_date: str = RUN_DATE
 ) -> DataFrame:

@@ -1000,3 +1000,40 @@ ORACLE_SQL: dict[str, str] = {
     "stream_schema_evolve": stream_schema_evolve,
     "daily_snapshot_backfill": daily_snapshot_backfill,
 }
+
+# --- Reports: each builds on the SQL of the jobs it reads ---
+
+ORDER_VERSIONS_SQL = f"""
+with versions as (
+  select s.*, null::bigint as ms, null::varchar as file, null::bigint as pos, 0 as later
+  from ({ORACLE_SQL["snapshot_read_current_contract"]}) s
+  union all
+  select distinct id, customer_id, amount, status, is_expired, created_at, updated_at, coupon_code, order_timestamp,
+    _is_deleted, _ts_ms, _file, _pos, 1
+  from ({ORACLE_SQL["curate_orders_changes"]}) where id is not null
+)
+select id, row_number() over w as version, customer_id, amount, status, is_expired, created_at, updated_at, coupon_code,
+  order_timestamp, _is_deleted, ms as valid_from_ms, lead(ms) over w as valid_to_ms, lead(ms) over w is null as is_current
+from versions
+window w as (partition by id order by later, ms, file nulls first, pos nulls first)
+"""
+
+BROKEN_REFERENCES_SQL = f"""
+with orders as ({ORACLE_SQL["merge_orders_snapshot"]}), members as ({ORACLE_SQL["merge_members_snapshot"]}),
+payments as ({ORACLE_SQL["merge_payments_snapshot"]}), deliveries as ({ORACLE_SQL["merge_deliveries_snapshot"]}),
+used as (
+  select 'shopdb_orders' as table_name, 'customer_id' as column_name, customer_id as referenced_id from orders where not _is_deleted
+  union all select 'billing_payments', 'member_id', member_id from payments where not _is_deleted
+  union all select 'billing_payments', 'order_id', order_id from payments where not _is_deleted
+  union all select 'logistics_deliveries', 'member_id', member_id from deliveries where not _is_deleted
+  union all select 'logistics_deliveries', 'order_id', order_id from deliveries where not _is_deleted
+),
+known as (select true as is_order, id, _is_deleted from orders union all select false, id, _is_deleted from members)
+select table_name, column_name, referenced_id, case when any_value(k.id) is null then 'missing' else 'deleted' end as problem,
+  count(*) as live_rows
+from used left join known k on k.id = referenced_id and k.is_order = (column_name = 'order_id')
+where referenced_id is not null and coalesce(k._is_deleted, true)
+group by 1, 2, 3
+"""
+
+REPORT_SQL = {"orders_version_history": ORDER_VERSIONS_SQL, "broken_reference_report": BROKEN_REFERENCES_SQL}
