@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window, functions as F, types as T
 
@@ -255,7 +256,10 @@ def rule_json(rule: str, hint: str, assertion=None, values=None) -> str:
 
 
 def suggestions(df: DataFrame) -> DataFrame:
-    """Every suggestion as column_name, rule, description, rule_json."""
+    """Every suggestion as column_name, suggested_by, rule, description, rule_json.
+
+    A column can get two lists of values: all of them, and the frequent ones.
+    """
     stats = _column_stats(df).cache()
     cats = exact_categories(df, stats).cache()
 
@@ -301,6 +305,13 @@ def suggestions(df: DataFrame) -> DataFrame:
                  F.lit(" (coverage "), F.format_number("coverage", 4), F.lit(")")).alias("description"),
         obj(F.lit("IS_CONTAINED_IN").alias("rule"), F.lit("Frequent values").alias("hint"), F.col("frequent_values").alias("values")).alias("rule_json"),
     )
-    # A column can get both a full and a frequent value list; keep the full one.
-    frequent = frequent.join(allowed.select("column_name"), "column_name", "left_anti")
-    return complete.unionByName(bound).unionByName(typed).unionByName(nonneg).unionByName(allowed).unionByName(frequent)
+    found = {
+        "suggest_complete": complete,
+        "suggest_completeness_bound": bound,
+        "suggest_column_type": typed,
+        "suggest_non_negative": nonneg,
+        "suggest_categories": allowed,
+        "suggest_frequent_categories": frequent,
+    }
+    named = [rows.select("column_name", F.lit(name).alias("suggested_by"), "rule", "description", "rule_json") for name, rows in found.items()]
+    return reduce(DataFrame.unionByName, named)

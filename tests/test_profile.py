@@ -117,7 +117,7 @@ def test_decimals_are_profiled_like_other_numbers(spark):
 def test_rule_suggestion_report_is_json(table):
     _, df = table
     rows = prof.suggestions(df).collect()
-    keys = [(r["column_name"], r["rule"]) for r in rows]
+    keys = [(r["column_name"], r["suggested_by"]) for r in rows]
     assert len(keys) == len(set(keys))
     for r in rows:
         rule = json.loads(r["rule_json"])
