@@ -22,7 +22,7 @@ BORDERS = 1024
 
 
 def in_blocks(docs: DataFrame, id_col: str, text_col: str, **more: Column) -> tuple[DataFrame, int]:
-    """`block`, `id`, `text` and `more`, and the number of blocks. Blocks follow the order of integer ids.
+    """`block`, `id`, `text` and `more`, and a count that all block numbers are below. Blocks follow the order of integer ids.
 
     Rows without an id are in the first block.
     """
@@ -38,7 +38,7 @@ def in_blocks(docs: DataFrame, id_col: str, text_col: str, **more: Column) -> tu
         part = F.greatest(F.size(F.filter(borders, lambda e: e <= key)), F.lit(1))
         low, high = F.get(borders, part - 1), F.get(borders, part)
         block = F.coalesce((part - 1) * parts + F.floor((key - low) / (high - low) * parts), F.lit(0))
-    return docs.select(block.cast("int").alias("block"), F.col(id_col).alias("id"), F.col(text_col).alias("text"), *(c.alias(n) for n, c in more.items())), count
+    return docs.select(block.cast("int").alias("block"), F.col(id_col).alias("id"), F.col(text_col).alias("text"), *(c.alias(n) for n, c in more.items())), min(count, BORDERS) * parts
 
 
 def pack(values: np.ndarray) -> bytes:
