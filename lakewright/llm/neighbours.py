@@ -21,7 +21,7 @@ from lakewright.session import cut_lineage
 #: Vectors compared at once, neighbours in a list, orders added at a time.
 BLOCK, LIST, ORDERS = 512, 6, 12
 #: Vectors in an audit, the share of their links to find, and how often to add orders for it.
-AUDIT, RECALL, TRIES = 1000, 0.98, 5
+AUDIT, RECALL, TRIES = 1000, 0.98, 20
 
 
 def _matrix(column) -> np.ndarray:
@@ -129,22 +129,26 @@ def _count_links(grouped: DataFrame, least: float) -> DataFrame:
 
 
 def _recall(units: DataFrame, linked: DataFrame, least: float) -> float:
-    """The share of links found, for a sample of vectors compared with all."""
-    sample = units.orderBy(F.xxhash64(F.lit(3), "id")).limit(AUDIT).toPandas()
+    """The share of links found, for a sample of vectors compared with all.
+
+    A vector weighs less the more links it has, so that each group counts about the same and
+    a large one does not hide pairs that were missed.
+    """
+    placed = units.join(linked.select(F.col("node").alias("id"), "root"), "id", "left").select("id", F.coalesce("root", "id").alias("root"), "unit")
+    sample = placed.orderBy(F.xxhash64(F.lit(3), "id")).limit(AUDIT).toPandas()
     if sample.empty:
         return 1.0
-    ids, x = sample["id"].to_numpy(), np.frombuffer(b"".join(sample["unit"]), np.float64).reshape(len(sample), -1)
+    ids, roots, x = sample["id"].to_numpy(), sample["root"].to_numpy(), _matrix(pa.array(sample["unit"]))
 
     def count(batches):
         for batch in batches:
             near = (x @ _matrix(batch["unit"]).T >= least) & (ids[:, None] != np.array(batch["id"])[None])
-            a, b = np.nonzero(near)
-            yield pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(np.array(batch["id"])[b])], names=["a", "b"])
+            same = near & (roots[:, None] == np.array(batch["root"])[None])
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(near.sum(1)), pa.array(same.sum(1))], names=["id", "n", "same"])
 
-    true = units.mapInArrow(count, "a bigint, b bigint")
-    root = linked.select("node", "root")
-    found = true.join(root.toDF("a", "p"), "a", "left").join(root.toDF("b", "q"), "b", "left").agg(F.count("*").alias("n"), F.count_if(F.col("p") == F.col("q")).alias("same")).first()
-    return found["same"] / found["n"] if found["n"] else 1.0
+    true = placed.mapInArrow(count, "id bigint, n bigint, same bigint").groupBy("id").agg(F.sum("n").alias("n"), F.sum("same").alias("same")).where("n > 0")
+    found = true.agg(F.sum(F.col("same") / F.col("n") / (F.col("n") + 1)) / F.sum(1 / (F.col("n") + 1))).first()[0]
+    return 1.0 if found is None else found
 
 
 def near_embeddings(vectors: DataFrame, least: float = 0.9, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
@@ -155,7 +159,7 @@ def near_embeddings(vectors: DataFrame, least: float = 0.9, id_col: str = "vec_i
     are NULL, empty, zero, of another length than most, or hold NULL or non-finite parts link
     with nothing, nor do rows without an id. Identical vectors link and are compared once.
     No rows give no rows. Other columns are ignored. Links found are exact; AUDIT and RECALL
-    say how the search checks that it misses few.
+    say how the search checks that it misses few, and an error is raised if it still does after TRIES.
     """
     each = cut_lineage(unit_vectors(vectors, id_col, vector_col))
     units = cut_lineage(each.groupBy("unit").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
@@ -173,8 +177,11 @@ def near_embeddings(vectors: DataFrame, least: float = 0.9, id_col: str = "vec_i
                 break
             size += found
         groups = connected(links.where(F.col("cosine") >= least))
-        if _recall(units, groups, least) >= RECALL:
+        recall = _recall(units, groups, least)
+        if recall >= RECALL:
             break
+    else:
+        raise RuntimeError(f"only {recall:.1%} of the links were found after {TRIES * ORDERS} orders; {RECALL:.0%} are asked for")
     grouped = groups.join(units, F.col("node") == F.col("id")).select("root", "id", "unit", "copies")
     counted = groups.withColumnRenamed("node", "id").join(_count_links(cut_lineage(grouped), least), "id")
     named = units.join(counted, "id", "left").select("unit", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("root", "id").alias("component_id"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pytest
 
 from lakewright.llm import neighbours
 
@@ -29,3 +30,21 @@ def test_links_match_all_pairs(spark):
 
 def test_empty_table(spark):
     assert neighbours.near_embeddings(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_large_group_does_not_hide_missed_pairs(spark):
+    rng = np.random.default_rng(2)
+    pairs = np.repeat(rng.standard_normal((40, 32)), 2, axis=0)
+    x = np.concatenate([np.repeat(rng.standard_normal((1, 32)), 300, axis=0), pairs]) + 0.01 * rng.standard_normal((380, 32))
+    units = neighbours.unit_vectors(spark.createDataFrame([(i, v, "x") for i, v in enumerate(x.tolist())], SCHEMA), "vec_id", "embedding")
+    whole = [(i, 0) for i in range(300)] + [(i, i - i % 2) for i in range(300, 380)]
+    assert neighbours._recall(units, spark.createDataFrame(whole, "node bigint, root bigint"), 0.9) == pytest.approx(1)
+    half = spark.createDataFrame(whole[:340], "node bigint, root bigint")
+    assert neighbours._recall(units, half, 0.9) == pytest.approx(0.5, abs=0.02)
+
+
+def test_too_few_links_raise_an_error(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "TRIES", 1)
+    monkeypatch.setattr(neighbours, "_recall", lambda *_: 0.5)
+    with pytest.raises(RuntimeError, match="50.0%"):
+        neighbours.near_embeddings(spark.createDataFrame([(1, [1.0, 0.0], "x"), (2, [1.0, 0.1], "x")], SCHEMA))
