@@ -4,7 +4,8 @@ A first neighbour graph comes from sorting the vectors by the sides of random pl
 they lie, and comparing those that stand close in the order. The graph then improves
 itself: neighbours of neighbours are compared, until hardly any new link turns up. A
 sample of vectors compared with all others audits what was found; if it misses links, more
-orders are added. Neighbour lists have room for few links, so those of a group that is
+orders are added. Neighbour lists have room for few links, so groups whose vectors may have
+filled theirs are compared with other such groups near them. The lists of a group that is
 linked together are enlarged to the whole group at the end, and compared block by block.
 """
 
@@ -20,6 +21,8 @@ from lakewright.session import cut_lineage
 
 #: Vectors compared at once, neighbours in a list, orders added at a time.
 BLOCK, LIST, ORDERS = 512, 6, 12
+#: Groups in a tile, of which two are compared at once.
+TILE = 1024
 #: Vectors in an audit, the share of their links to find, and how often to add orders for it.
 AUDIT, RECALL, TRIES = 1000, 0.98, 20
 
@@ -98,6 +101,65 @@ def _descend(lists: DataFrame, units: DataFrame, least: float) -> DataFrame:
     return new.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(cosines, "a bigint, b bigint, cosine double")
 
 
+def _near_groups(hubs: DataFrame, least: float) -> DataFrame:
+    """Pairs of groups (p, q) that are close enough for a link, with the blocks of each.
+
+    hubs: `root`, `blocks`, `unit` of one vector of the group, `low`, its least cosine to the others.
+    """
+    tiles = F.lit(-(-hubs.count() // TILE))
+    own = F.pmod(F.xxhash64("root"), tiles)
+    placed = hubs.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), tiles.cast("bigint") - 1)))
+
+    def compare(table: pa.Table) -> pa.Table:
+        own = np.array(table["own"])
+        one, two = (table.filter(pa.array(own == table[side][0].as_py())) for side in ("low_tile", "high_tile"))
+        (p, q), (r, s) = ([np.array(t["root"]) for t in (one, two)], [np.arccos(np.clip(np.array(t["low"]), -1, 1)) for t in (one, two)])
+        apart = np.arccos(np.clip(_matrix(one["unit"]) @ _matrix(two["unit"]).T, -1, 1)) if len(p) and len(q) else np.zeros((len(p), len(q)))
+        near = apart <= np.arccos(min(least, 1.0)) + r[:, None] + s[None] + 1e-6
+        if table["low_tile"][0].as_py() == table["high_tile"][0].as_py():
+            near &= p[:, None] < q[None]
+        a, b = np.nonzero(near)
+        return pa.table({"p": p[a], "q": q[b], "p_blocks": np.array(one["blocks"])[a], "q_blocks": np.array(two["blocks"])[b]})
+
+    dealt = placed.select(F.least("own", "other").alias("low_tile"), F.greatest("own", "other").alias("high_tile"), "own", "root", "blocks", "unit", "low")
+    return dealt.groupBy("low_tile", "high_tile").applyInArrow(compare, "p bigint, q bigint, p_blocks bigint, q_blocks bigint")
+
+
+def _tie_groups(groups: DataFrame, units: DataFrame, least: float) -> DataFrame:
+    """`groups` (node, root), with those tied together that a link joins which no list had room for.
+
+    Only a vector with LIST closer neighbours can leave a link out, so groups of more than LIST
+    vectors are compared with each other, block by block, unless they are too far apart.
+    """
+    sizes = groups.groupBy("root").agg(F.count("*").alias("size")).where(F.col("size") > LIST)
+    heads = sizes.join(units.select(F.col("id").alias("root"), F.col("unit").alias("head")), "root").withColumn("blocks", F.ceil(F.col("size") / BLOCK))
+
+    def spread(batches):
+        for batch in batches:
+            cosine = np.einsum("ij,ij->i", _matrix(batch["unit"]), _matrix(batch["head"])) if len(batch) else np.zeros(0)
+            yield pa.RecordBatch.from_arrays([batch["root"], batch["blocks"], batch["own"], batch["unit"], pa.array(cosine)], names=["root", "blocks", "own", "unit", "cosine"])
+
+    members = groups.join(heads, "root").join(units, F.col("node") == F.col("id")).select("root", "blocks", F.pmod(F.xxhash64("id"), "blocks").alias("own"), "unit", "head")
+    members = cut_lineage(members.mapInArrow(spread, "root bigint, blocks bigint, own bigint, unit binary, cosine double"))
+    hubs = cut_lineage(members.groupBy("root", "blocks").agg(F.min("cosine").alias("low")).join(units.withColumnRenamed("id", "root"), "root").select("root", "blocks", "unit", "low"))
+    if hubs.isEmpty():
+        return groups
+    each = _near_groups(hubs, least).withColumn("i", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("p_blocks") - 1)))
+    each = cut_lineage(each.withColumn("j", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("q_blocks") - 1))).select("p", "q", "i", "j", F.monotonically_increasing_id().alias("pair")))
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by("pair").combine_chunks()
+        pair, p, q, root = (np.array(table[c]) for c in ("pair", "p", "q", "root"))
+        x, edges = _matrix(table["unit"]), [*np.flatnonzero(np.diff(pair, prepend=-1)), len(pair)]
+        tied = [i for i, j in zip(edges, edges[1:], strict=False) if (x[i:j][root[i:j] == p[i]] @ x[i:j][root[i:j] == q[i]].T >= least).any()]
+        return pa.table({"a": p[tied], "b": q[tied]}) if tied else pa.table({"a": p[:0], "b": q[:0]})
+
+    sides = each.select("pair", "p", "q", F.col("p").alias("root"), F.col("i").alias("own")).union(each.select("pair", "p", "q", "q", "j"))
+    bucket = F.xxhash64("pair") % max(1, each.count() // 16)
+    ties = cut_lineage(sides.join(members.select("root", "own", "unit"), ["root", "own"]).groupBy(bucket.alias("bucket")).applyInArrow(compare, "a bigint, b bigint"))
+    return groups if ties.isEmpty() else connected(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).union(ties))
+
+
 def _count_links(grouped: DataFrame, least: float) -> DataFrame:
     """`id` and `n_links`: how many vectors of its group each vector is linked to.
 
@@ -176,7 +238,7 @@ def near_embeddings(vectors: DataFrame, least: float = 0.9, id_col: str = "vec_i
             if found <= size // 100:
                 break
             size += found
-        groups = connected(links.where(F.col("cosine") >= least))
+        groups = _tie_groups(connected(links.where(F.col("cosine") >= least)), units, least)
         recall = _recall(units, groups, least)
         if recall >= RECALL:
             break

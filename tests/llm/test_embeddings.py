@@ -48,3 +48,10 @@ def test_too_few_links_raise_an_error(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "_recall", lambda *_: 0.5)
     with pytest.raises(RuntimeError, match="50.0%"):
         neighbours.near_embeddings(spark.createDataFrame([(1, [1.0, 0.0], "x"), (2, [1.0, 0.1], "x")], SCHEMA))
+
+
+def test_one_pair_links_two_dense_groups(spark):
+    degrees = np.concatenate([[0], -1 - 0.05 * np.arange(19), [25.5], 26.5 + 0.05 * np.arange(19), 120 + 0.05 * np.arange(20)])
+    x = np.column_stack([np.cos(np.radians(degrees)), np.sin(np.radians(degrees))])
+    got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in neighbours.near_embeddings(spark.createDataFrame([(i, v, "x") for i, v in enumerate(x.tolist())], SCHEMA)).collect()}
+    assert got == {i: (20 if i in (0, 20) else 19, 0 if i < 40 else 40) for i in range(60)}
