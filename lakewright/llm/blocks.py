@@ -15,30 +15,55 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakewright.session import cut_lineage
+
 #: Bytes of text in a block, on average.
 BLOCK_BYTES = 8 << 20
-#: Borders between blocks taken from quantiles of the ids; further ones are evenly spaced between.
-BORDERS = 1024
+#: Borders between blocks that an id is compared with at a time.
+BORDERS = 64
+
+
+def _borders(sizes: DataFrame) -> list[int]:
+    """Ids that cut `sizes` (id, bytes) into blocks of about equal bytes."""
+    total, n, low, high = sizes.agg(F.sum("bytes"), F.count("*"), F.min("id"), F.max("id")).first()
+    count = -(-(total or 0) // BLOCK_BYTES)
+    if count < 2:
+        return []
+    # Quantiles are taken as doubles, which are exact for small numbers only.
+    base = low if high - low < 1 << 63 else 0
+    weight = F.ceil(F.col("bytes") * (4 * n / total)).cast("int")
+    weighed = sizes.select((F.col("id") - F.lit(base)).alias("id"), F.explode(F.array_repeat(F.lit(0), weight)))
+    return [min(base + e, high) for e in weighed.agg(F.percentile_approx("id", [i / count for i in range(1, count)], max(20_000, 20 * count))).first()[0]]
 
 
 def in_blocks(docs: DataFrame, id_col: str, text_col: str, **more: Column) -> tuple[DataFrame, int]:
-    """`block`, `id`, `text` and `more`, and a count that all block numbers are below. Blocks follow the order of integer ids.
+    """`block`, `id`, `text` and `more`, and a count that all block numbers are below.
 
-    Rows without an id are in the first block.
+    Blocks follow the order of integer ids and are cut at about equal bytes. Rows without an
+    integer id are in the first blocks. Rows that share an id are dealt over several blocks if they
+    are too large for one; only then are the texts checkpointed, so that each row keeps its block.
     """
-    size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
-    count = max(1, -(-size // BLOCK_BYTES))
-    parts = -(-count // BORDERS)
-    cuts = [i / min(count, BORDERS) for i in range(1, min(count, BORDERS))]
-    edges = docs.agg(F.percentile_approx(id_col, cuts, 20_000), F.min(id_col), F.max(id_col)).first() if cuts else (None, None, None)
-    edges = sorted({edges[1], *edges[0], edges[2] + 1}) if edges[1] is not None else []
-    block = F.lit(0)
-    if edges:
-        borders, key = F.array(*(F.lit(e).cast("bigint") for e in edges)), F.col(id_col)
-        part = F.greatest(F.size(F.filter(borders, lambda e: e <= key)), F.lit(1))
-        low, high = F.get(borders, part - 1), F.get(borders, part)
-        block = F.coalesce((part - 1) * parts + F.floor((key - low) / (high - low) * parts), F.lit(0))
-    return docs.select(block.cast("int").alias("block"), F.col(id_col).alias("id"), F.col(text_col).alias("text"), *(c.alias(n) for n, c in more.items())), min(count, BORDERS) * parts
+    size = F.coalesce(F.octet_length(text_col), F.lit(0)).cast("bigint") + 1
+    sizes = cut_lineage(docs.groupBy(F.col(id_col).try_cast("bigint").alias("id")).agg(F.sum(size).alias("bytes"), F.count("*").alias("n")))
+    alone = F.col("id").isNull() | (F.col("n") > 1) & (F.col("bytes") > BLOCK_BYTES)
+    shared = {r["id"]: -(-r["bytes"] // BLOCK_BYTES) for r in sizes.where(alone).collect()}
+    without = shared.pop(None, 0)
+    edges = sorted({*_borders(sizes.where(~alone)), *shared, *(i + 1 for i in shared if i + 1 < 1 << 63)})
+    parts = [1, *(shared.get(e, 1) for e in edges)]
+    starts = np.cumsum([without, *parts]).tolist()
+    key, borders, heads = F.col(id_col).try_cast("bigint"), *(F.lit(e).cast("array<bigint>") for e in (edges, edges[::BORDERS]))
+    before = F.greatest(F.size(F.filter(heads, lambda e: e <= key)) - 1, F.lit(0)) * BORDERS
+    place = before + F.size(F.filter(F.slice(borders, before + 1, BORDERS), lambda e: e <= key))
+    block, dealt = place + without, without > 1 or bool(shared)
+    if dealt:
+        turn = F.monotonically_increasing_id()
+        block = F.get(F.lit(starts), place) + turn % F.get(F.lit(parts), place)
+        block = F.when(key.isNull(), turn % max(without, 1)).otherwise(block)
+    elif without:
+        block = F.coalesce(F.when(key.isNotNull(), block), F.lit(0))
+    blocked = docs.select(block.cast("int").alias("block"), F.col(id_col).alias("id"), F.col(text_col).alias("text"), *(c.alias(n) for n, c in more.items()))
+    total = sizes.agg(F.sum("bytes")).first()[0] or 0
+    return cut_lineage(blocked) if dealt else blocked, max(starts[-1], -(-total // BLOCK_BYTES))
 
 
 def pack(values: np.ndarray) -> bytes:
