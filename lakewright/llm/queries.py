@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakewright.llm import contamination, credentials, interpolation, language, mixture, neighbours, repeats, simhash, tokens, toxicity
+from lakewright.llm import contamination, credentials, interpolation, language, lexical, mixture, neighbours, repeats, simhash, tokens, toxicity, urls, whitening
 from lakewright.operators.stage import compute_once
 from lakewright.sources.tables import read_table
 
@@ -99,3 +99,20 @@ def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of embeddings linked by a cosine of 0.9 or more, and which of each group to keep."""
     found = neighbours.near_embeddings(read_table(spark, folder, "embeddings"), least=0.9)
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 32 leading principal components of each embedding, scaled to variance one; one row for each."""
+    found = whitening.whiten(read_table(spark, folder, "embeddings"), components=32)
+    each = found.select("vec_id", "n", F.col("deviation").try_cast("bigint").alias("deviation"), F.posexplode("whitened").alias("at", "whitened"), "explained", "identity_error")
+    return each.select("vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "whitened", F.get("explained", F.col("at")).alias("explained"), "identity_error")
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 documents that fit each benchmark item best."""
+    return lexical.ranked_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), top=10)
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which pages to keep, judged by their URLs alone."""
+    return urls.judge_urls(read_table(spark, folder, "pages"))
