@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakewright.llm.text import ALPHANUMERIC, Words, mix, per_text, sample_groups
+from lakewright.llm.text import ALPHANUMERIC, Words, mix, per_text, sample_groups, small_batches
 
 #: Bytes of a letter sequence. Words are followed by a blank, shorter ones fill up with blanks.
 GRAM = 5
@@ -43,7 +43,7 @@ def _slots(keys: np.ndarray) -> list[np.ndarray]:
 
 @dataclass
 class LanguageFilter:
-    """names: up to 64 languages, the most frequent first. masks: the filter's slots."""
+    """names: languages, the most frequent first. masks: the filter's slots, 64 languages to a row."""
 
     names: list[str]
     masks: np.ndarray
@@ -52,20 +52,25 @@ class LanguageFilter:
     @classmethod
     def build(cls, names: list[str], keys: np.ndarray, which: np.ndarray) -> LanguageFilter:
         """keys: letter sequences; which: the language of each, as an index into `names`."""
-        if len(names) > 64:
-            raise ValueError("a slot has room for 64 languages")
-        masks = np.zeros(1 << SLOTS, np.uint64)
+        masks = np.zeros((-(-len(names) // 64), 1 << SLOTS), np.uint64)
         for slot in _slots(keys):
-            np.bitwise_or.at(masks, slot, np.uint64(1) << which.astype(np.uint64))
-        fill = np.array([((masks >> np.uint64(i)) & np.uint64(1)).mean() for i in range(len(names))])
+            np.bitwise_or.at(masks, (which // 64, slot), np.uint64(1) << (which % 64).astype(np.uint64))
+        fill = np.array([cls._has(masks, i).mean() for i in range(len(names))])
         return cls(names, masks, fill**HASHES)
 
+    @staticmethod
+    def _has(masks: np.ndarray, i: int) -> np.ndarray:
+        """Whether each slot holds language number i, as 0 or 1."""
+        return (masks[i // 64] >> np.uint64(i % 64)) & np.uint64(1)
+
     def identify(self, texts) -> tuple[np.ndarray, np.ndarray]:
         """The language of each text, and that language's share of all evidence (0 to 1)."""
+        if not self.names:
+            return np.full(len(texts), "und", object), np.zeros(len(texts))
         keys, row = grams(texts)
-        found = np.bitwise_and.reduce([self.masks[s] for s in _slots(keys)]) if len(keys) else keys
+        found = np.bitwise_and.reduce([self.masks[:, s] for s in _slots(keys)])
         total = np.bincount(row, minlength=len(texts))
-        hits = np.array([np.bincount(row, ((found >> np.uint64(i)) & np.uint64(1)).astype(float), len(texts)) for i in range(len(self.names))])
+        hits = np.array([np.bincount(row, self._has(found, i).astype(float), len(texts)) for i in range(len(self.names))])
         share = np.maximum(hits / np.maximum(total, 1) - self.wrong[:, None], 0) / (1 - self.wrong[:, None] + 1e-9)
         best, each = share.argmax(0), share.sum(0)
         score = np.where(each > 0, share.max(0) / np.maximum(each, 1e-9), 0.0)
@@ -78,19 +83,16 @@ def fit_languages(docs: DataFrame, most: int = 3000, id_col: str = "doc_id", tex
 
     most: about how many documents of each language are used, chosen by a hash of their id;
     this bounds the filter's content. Sequences of a single document are left out, unless a
-    language has few documents. Raises ValueError if no document has a language, or if there
-    are more than 64 languages.
+    language has few documents. Without documents of known language, every text will be `und`.
     """
     known = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
-    sizes = {r["lang"]: r["n"] for r in known.where("lang is not null").groupBy("lang").agg(F.count("*").alias("n")).limit(65).collect()}
+    sizes = {r["lang"]: r["n"] for r in known.where("lang is not null").groupBy("lang").agg(F.count("*").alias("n")).collect()}
     names = sorted(sizes, key=lambda x: (-sizes[x], x))
     if not names:
-        raise ValueError("no document has a known language")
-    if len(names) > 64:
-        raise ValueError("a slot has room for 64 languages")
+        return LanguageFilter.build([], np.zeros(0, np.uint64), np.zeros(0, np.int64))
 
     def count(batches):
-        for batch in batches:
+        for batch in small_batches(batches, "text"):
             keys, row = grams(batch["text"])
             once = np.unique(np.column_stack([row.astype(np.uint64), keys]), axis=0) if len(keys) else np.zeros((0, 2), np.uint64)
             yield pa.RecordBatch.from_arrays([batch["lang"].take(pa.array(once[:, 0].astype(np.int64))), pa.array(once[:, 1].astype(np.int64))], names=["lang", "gram"])
@@ -106,7 +108,8 @@ def languages(docs: DataFrame, known: LanguageFilter, id_col: str = "doc_id", te
     """`id_col`, `lang_pred` and `score` (0 to 1) of every row's whole text.
 
     NULL texts and texts without a letter get `und` and score 0; a text that shares nothing
-    with any language gets the most frequent one and score 0. No rows give no rows. Other
+    with any language gets the most frequent one and score 0. A filter that learned no language answers
+    `und`. No rows give no rows. Other
     columns are ignored.
     """
 
