@@ -13,6 +13,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakewright.session import cut_lineage
+
 #: What to do with a host, its subdomains and the paths that begin so: (host, path, verdict).
 RULES = (
     ("net", "/", "block"),
@@ -51,8 +53,7 @@ def _join_hosts(urls: DataFrame, facts: DataFrame) -> DataFrame:
 
     Busy hosts, of which there are few, never pass through a shuffle.
     """
-    total = facts.agg(F.sum("pages").alias("all_pages"))
-    busy = facts.crossJoin(F.broadcast(total)).where(F.col("pages") * BUSY >= F.col("all_pages")).drop("all_pages")
+    busy = facts.where(F.col("pages") * BUSY >= facts.agg(F.sum("pages")).scalar())
     seldom = urls.join(F.broadcast(busy.select("host")), "host", "left_anti")
     return urls.join(F.broadcast(busy), "host").unionByName(seldom.join(facts, "host", "left"))
 
@@ -89,9 +90,8 @@ def _rejected(placed: DataFrame) -> DataFrame:
     chance = 2 * F.sqrt(F.col("examples") * F.col("share") * (1 - F.col("share")))
     branches = compared.withColumn("branch", F.when(apart <= chance + 1e-9, F.col("shape")).otherwise(F.concat(F.lit("alone "), "template")))
     merged = branches.groupBy("host", "branch").agg(F.sum("examples").alias("examples"), F.sum("blocked").alias("blocked"), F.collect_list("template").alias("templates"))
-    usual = counts.agg((F.sum("blocked") / F.sum("examples")).alias("usual"))
-    purity = (F.col("blocked") + PRIOR * F.col("usual")) / (F.col("examples") + PRIOR)
-    bad = merged.crossJoin(F.broadcast(usual)).where(purity >= PURITY)
+    usual = counts.agg(F.sum("blocked") / F.sum("examples")).scalar()
+    bad = merged.where((F.col("blocked") + PRIOR * usual) / (F.col("examples") + PRIOR) >= PURITY)
     return bad.groupBy("host").agg(F.flatten(F.collect_list("templates")).alias("rejected"))
 
 
@@ -109,10 +109,10 @@ def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str, str], ...] = RULES
     host, path = host_and_path(F.col(url_col))
     urls = pages.select(F.col(id_col).alias("id"), host.alias("host"), path.alias("path"))
     urls = urls.select("*", _fitting(rules).alias("listed"), F.split(F.regexp_replace("path", "^/", ""), "/", DEPTH + 1).alias("segments"))
-    named = _named_segments(urls)
+    named = cut_lineage(_named_segments(urls))
     template = _template(F.col("segments"), F.coalesce("named", F.array().cast("array<string>"))).alias("template")
     placed = _join_hosts(urls, named).select("host", template, "listed")
-    facts = named.join(_rejected(placed), "host", "left")
+    facts = cut_lineage(named.join(_rejected(placed), "host", "left"))
     judged = _join_hosts(urls, facts).select("*", template)
     learned = F.when(F.array_contains("rejected", F.col("template")), "block").otherwise("allow")
     return judged.select(F.col("id").alias(id_col), "host", "path", F.col("listed.name").alias("rule"), F.coalesce("listed.verdict", learned).alias("verdict"), "template")
