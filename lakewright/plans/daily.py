@@ -47,8 +47,9 @@ class DailyRun:
     pool: str
     history: str
     quarantine: str
-    # Snapshot D of a table when it does not live in the pool (first run from an existing table).
+    # Snapshots of `base_date` that don't live in the pool: the first run starts from these tables.
     base_snapshots: Mapping[str, str] = field(default_factory=dict)
+    base_date: str | None = None
     bootstrap: bool = False
     max_workers: int = 2
 
@@ -85,7 +86,7 @@ def _laid_out_by_day(spark: SparkSession, path: str) -> bool:
 def snapshot_source(
     spark: SparkSession, run: DailyRun, contract: Contract, run_date: str
 ) -> tuple[DataFrame | None, bool]:
-    """Snapshot D, and whether it is laid out by day with few files per day.
+    """Snapshot D and no other, and whether it is laid out by day with few files per day.
 
     Such a snapshot is published without shuffling its unchanged rows; any
     other is rebalanced by day, which also compacts accumulated files.
@@ -94,7 +95,7 @@ def snapshot_source(
     if path_exists(spark, f"{pooled}/_SUCCESS"):  # else its write never finished
         snapshot = snapshot_scan(spark, pooled, contract)
         return snapshot, contract.partition is not None and _laid_out_by_day(spark, pooled)
-    base = run.base_snapshots.get(contract.table_name)
+    base = run.base_snapshots.get(contract.table_name) if run_date == run.base_date else None
     if base and path_exists(spark, base):
         return snapshot_scan(spark, base, contract), False
     return None, False

@@ -381,6 +381,7 @@ def _daily_run(spark: SparkSession, folder: str, output: str | None = None) -> D
         history=f"{root}/job_history",
         quarantine=f"{root}/quarantine",
         base_snapshots={t: table_path(folder, n) for t, n in DAILY_TABLES.items()},
+        base_date=RUN_DATE,
     )
 
 
@@ -389,7 +390,8 @@ def daily_snapshot_run(
 ) -> DataFrame:
     """The daily batch for one group and date: one history row per pending table.
 
-    Give each day's run the same `output` folder, and it merges onto the snapshot of the day before.
+    Give each day's run the same `output` folder, and it merges onto the snapshot of the day before. The tables
+    in `folder` are the snapshots of RUN_DATE; a run for another date fails without the one before it.
     """
     run = _daily_run(spark, folder, output)
     return daily_pipeline(

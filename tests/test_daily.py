@@ -95,3 +95,13 @@ def test_publish_keeps_layout_then_compacts(spark, sf0001, monkeypatch):
     monkeypatch.setattr(daily, "MAX_FILES_PER_DAY", 1)
     daily_pipeline(spark, msgs, contracts, run, "2026-03-16", "g")
     assert files_per_day("2026-03-17") == 1.0  # compacted
+
+
+def test_a_day_never_merges_onto_an_older_snapshot(spark, sf0001):
+    contracts = {"shopdb_orders": jobs._contracts(spark, sf0001)["shopdb_orders"]}
+    run, msgs = jobs._daily_run(spark, sf0001), jobs._messages(spark, sf0001)
+    skipped = daily_pipeline(spark, msgs, contracts, run, "2026-03-15", "g", raise_on_failure=False).first()
+    assert not skipped["is_success"] and "no snapshot 2026-03-15" in skipped["message"]
+    assert not os.path.exists(snapshot_path(run.pool, contracts["shopdb_orders"], "2026-03-16"))
+    for day in ("2026-03-14", "2026-03-15"):
+        assert daily_pipeline(spark, msgs, contracts, run, day, "g").first()["is_success"]
