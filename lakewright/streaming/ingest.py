@@ -18,14 +18,14 @@ daily batch and written with ``foreachBatch``:
 
 Expiry follows the clock, not the data: a change whose event time is at or
 before UTC midnight of (now - expiry) is dropped. It is a filter, not a
-watermark.
+watermark, and the clock is read for every micro-batch.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
@@ -298,7 +298,7 @@ def start_ingest(
     contracts: Mapping[str, Contract],
     root: str,
     checkpoint: str,
-    now: datetime | str,
+    now: datetime | str | Callable[[], datetime],
     expiry_ms: int,
     available_now: bool = True,
     processing_time: str | None = None,
@@ -310,17 +310,18 @@ def start_ingest(
     Each table's log is first created from its contract, or brought in line
     with a changed contract (a field whose type changed stops the start). File dumps may hold
     a message twice; a broker with a checkpoint delivers each once, so pass `deduplicate=False`.
+    `now` is a clock, or a fixed time for input that was captured then.
     """
     spark = stream.sparkSession
     for contract in contracts.values():
         evolve_log_schema(spark, root, contract)
-    cutoff = expiry_cutoff_ms(now, expiry_ms)
+    clock = now if callable(now) else lambda: now
     if deduplicate:
         # By time of arrival: broker times of lagging partitions or old backlogs drop nothing.
         arrived = stream.withColumn("_arrived", F.current_timestamp()).withWatermark("_arrived", dedupe_horizon)
         stream = arrived.dropDuplicatesWithinWatermark(MESSAGE_ID).drop("_arrived")
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda df, bid: process_batch(df, bid, contracts, root, cutoff)
+        lambda df, bid: process_batch(df, bid, contracts, root, expiry_cutoff_ms(clock(), expiry_ms))
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
