@@ -3,7 +3,7 @@
 Every envelope field is read as a string: Spark's JSON reader hands objects
 and arrays to a string field as compact JSON text and numbers as their text,
 so nothing is lost and quoted numbers parse like bare ones. A value that is
-not a JSON object lands in the corrupt-record column instead of failing.
+not a JSON object gives NULL instead of failing.
 """
 
 from __future__ import annotations
@@ -23,9 +23,7 @@ PAYLOAD_SCHEMA = T.StructType(
     ]
 )
 
-ENVELOPE_SCHEMA = T.StructType(
-    [T.StructField("message", T.StructType([T.StructField("payload", PAYLOAD_SCHEMA)])), T.StructField("_corrupt", _S)]
-)
+ENVELOPE_SCHEMA = T.ArrayType(T.StructType([T.StructField("payload", PAYLOAD_SCHEMA)]))
 
 # Fields of the envelope's `source` object that any dialect uses.
 SOURCE_SCHEMA = T.StructType(
@@ -38,19 +36,21 @@ SOURCE_SCHEMA = T.StructType(
 _INTEGER_TEXT = r"^\s*-?[0-9]+\s*$"
 
 
-def as_member(value: Column) -> Column:
-    """The value as the only member of an object, which text after the value makes invalid."""
-    return F.concat(F.lit('{"message":'), value, F.lit("}"))
+def _in_brackets(value: Column) -> Column:
+    """The value as an item of an array, which any text after the value makes invalid or longer."""
+    return F.concat(F.lit("["), value, F.lit("]"))
 
 
 def parse_envelope(value: Column) -> Column:
-    """Struct<message<payload>, _corrupt> for a message value; NULL for NULL."""
-    return F.from_json(as_member(value), ENVELOPE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})
+    """The messages in a value, as an array: one if it is an envelope, NULL or several if not."""
+    return F.from_json(_in_brackets(value), ENVELOPE_SCHEMA)
 
 
 def is_object(value: Column) -> Column:
     """Whether a text is one JSON object, with nothing after it."""
-    return F.json_object_keys(value).isNotNull() & F.json_object_keys(as_member(value)).isNotNull()
+    schema = T.StructType([T.StructField("items", T.ArrayType(_S)), T.StructField("_corrupt", _S)])
+    listed = F.from_json(F.concat(F.lit('{"items":'), _in_brackets(value), F.lit("}")), schema, {"columnNameOfCorruptRecord": "_corrupt"})
+    return F.json_object_keys(value).isNotNull() & listed["_corrupt"].isNull() & (F.size(listed["items"]) == 1)
 
 
 def parse_source(source_text: Column) -> Column:

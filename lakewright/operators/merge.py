@@ -16,6 +16,8 @@ plan runs with shuffle joins.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -119,17 +121,6 @@ def net_changes(changes: DataFrame, contract: Contract, time_col: str = "_ts_ms"
     return fn(changes, list(contract.constraint_keys), cols, d, time_col=time_col)
 
 
-def _as_ranked(snapshot: DataFrame, contract: Contract, time_col: str) -> DataFrame:
-    """Snapshot rows shaped like changes, ranked below every change."""
-    d = dialect_of(contract.source_type)
-    return snapshot.select(
-        *contract.snapshot_columns,
-        F.lit(None).cast("bigint").alias(time_col),
-        *d.neutral_positions(),
-        F.lit(0).alias("_rank"),
-    )
-
-
 def _ranked_changes(changes: DataFrame, contract: Contract, time_col: str) -> DataFrame:
     d = dialect_of(contract.source_type)
     ts = F.col(time_col)
@@ -155,7 +146,7 @@ def overlay(
     """Snapshot overlaid with changes: one row per key, any change beating the snapshot.
 
     Whole-row dialects take each changed key's last change; MongoDB folds the
-    changes over the key's snapshot row (which ranks first). Keys without
+    changes, and fields that none of them set keep their snapshot value. Keys without
     changes pass through unchanged, in the snapshot's own layout. Deleted rows
     stay, flagged. `prepare_changed` is applied to the changed rows only (for
     example to group them by the day they are written to). With `lazy`, nothing runs until
@@ -175,14 +166,14 @@ def overlay(
         unchanged = _key_join(snapshot.select(*cols), key_set, keys, "left_anti")
         return unchanged.unionByName(prep(changed))
 
-    change_keys = keep(ranked.select(*keys).distinct())
-    key_set = bounded(change_keys, keys, broadcast_key_bytes)
+    changed = keep(fold_per_key(ranked, keys, cols, d, time_col=time_col, rank_col="_rank"))
+    key_set = bounded(changed.select(*keys), keys, broadcast_key_bytes)
     base = snapshot.select(*cols)
     unchanged = _key_join(base, key_set, keys, "left_anti")
-    touched = _as_ranked(_key_join(base, key_set, keys, "left_semi"), contract, time_col)
-    folded = fold_per_key(
-        ranked.unionByName(touched), keys, cols, d, time_col=time_col, rank_col="_rank"
-    )
+    # What no change set keeps its value of the snapshot.
+    before = _key_join(base, key_set, keys, "left_semi").select(*(F.col(c).alias(f"_was_{c}") for c in cols))
+    same = reduce(and_, (changed[k].eqNullSafe(before[f"_was_{k}"]) for k in keys))
+    folded = changed.join(before, same, "left").select(*(F.col(c) if c in (*keys, "_is_deleted") else F.coalesce(c, f"_was_{c}").alias(c) for c in cols))
     return unchanged.unionByName(prep(folded))
 
 

@@ -111,7 +111,9 @@ def classify(messages: DataFrame, contracts: Mapping[str, Contract]) -> DataFram
         _table_name=r["table_name"],
         _env=parse_envelope(F.col("value")),
     )
-    p = F.col("_env.message.payload")
+    p = F.when(F.size("_env") == 1, F.get("_env", F.lit(0))["payload"])
+    df = compute_once(df, _payload=p)
+    p = F.col("_payload")
     df = compute_once(
         df,
         _op=p["op"],
@@ -125,8 +127,7 @@ def classify(messages: DataFrame, contracts: Mapping[str, Contract]) -> DataFram
     )
     df = df.withColumn("_event_ms", valid_ms(integer_text_to_long(F.col("_src.ts_ms"))))
 
-    env = F.col("_env")
-    no_payload = env["_corrupt"].isNotNull() | env["message"]["payload"].isNull()
+    no_payload = F.col("_payload").isNull()
     not_object = no_payload & ~is_object(F.col("value"))
     reason = (
         F.when(F.col("_source").isNull(), F.lit("bad_topic"))
@@ -138,7 +139,7 @@ def classify(messages: DataFrame, contracts: Mapping[str, Contract]) -> DataFram
         .when(~F.coalesce(F.col("_op_lc").isin(*VALID_OPS), F.lit(False)), F.lit("bad_op"))
         .when(F.col("_event_ms").isNull(), F.lit("bad_time"))
     )
-    return df.withColumn("_reason", reason).drop("_env")
+    return df.withColumn("_reason", reason).drop("_env", "_payload")
 
 
 def partition_check(reason: Column, partition_text: Column) -> Column:

@@ -57,10 +57,10 @@ def test_texts_and_booleans_are_kept_apart(spark):
 
 def test_a_message_is_one_object(spark):
     cs, good = contracts(), envelope("c", after={"id": 1}, source={"ts_ms": BASE_MS})
-    values = [good, good + " \n", good + " x", good + good, f"{good},{good}", "null", "5", "[1]", "", "{}", '{"payload":1}', '{"payload":null}']
+    values = [good, good + " \n", good + " x", good + good, f"{good},{good}", "null", "5", "[1]", "", "{}", '{"payload":1}', '{"payload":null}', good + ',"x":1', good + ',"x":{}']
     found = rejected_messages(frame(spark, [message(TOPIC, KEY, v, i) for i, v in enumerate(values)]), cs)
     reasons = {r["offset"]: r["reason"] for r in found.collect()}
-    assert reasons == dict.fromkeys(range(2, 9), "bad_json") | dict.fromkeys(range(9, 12), "no_payload")
+    assert reasons == dict.fromkeys(range(2, 9), "bad_json") | dict.fromkeys(range(9, 12), "no_payload") | dict.fromkeys((12, 13), "bad_json")
 
 
 def test_a_rerun_without_rejects_clears_the_quarantine(spark, tmp_path):
