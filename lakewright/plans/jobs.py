@@ -38,12 +38,13 @@ from lakewright.operators.decode import (
 )
 from lakewright.operators.merge import net_changes, snapshot_merge
 from lakewright.operators.quarantine import rejected_messages
-from lakewright.operators.realtime import LiveView, changed_rows, publish_view, realtime_view, unchanged_rows
+from lakewright.operators.realtime import changed_rows, define_daily_view, publish_view, realtime_view, stored, unchanged_rows
 from lakewright.operators.routing import topic_route
 from lakewright.functions.envelope import mongo_key_id
 from lakewright.plans.daily import DailyRun, backfill, daily_pipeline, next_day
 from lakewright.plans.validation import ValidationRun, validation_pipeline
 from lakewright.session import cut_lineage, work_dir
+from lakewright.sources.audit import audit_append, read_audit
 from lakewright.sources.lake import lake_append, lake_path, read_lake
 from lakewright.sources.messages import (
     change_range_scan as scan_range,
@@ -57,6 +58,7 @@ from lakewright.streaming.ingest import (
     create_log_table,
     evolve_log_schema,
     expire_log,
+    live_view,
     log_columns,
     read_counters,
     read_log,
@@ -131,8 +133,10 @@ def topic_routing(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bad_message_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Every rejected message with the first reason it fails."""
-    return rejected_messages(_messages(spark, folder), _contracts(spark, folder))
+    """Every rejected message with the first reason it fails, kept in a quarantine table."""
+    path = f"{work_dir(spark, 'quarantine')}/messages"
+    rejected_messages(_messages(spark, folder), _contracts(spark, folder)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def _raw(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -305,42 +309,49 @@ def fold_payments_changes(spark: SparkSession, folder: str, run_date: str = RUN_
     return net_changes(changes, c)
 
 
-def _merge(spark: SparkSession, folder: str, table: str, run_date: str) -> DataFrame:
+def merged(spark: SparkSession, folder: str, table: str, run_date: str = RUN_DATE) -> DataFrame:
+    """A table's snapshot with the day's changes, not written anywhere."""
     changes, c = _day_changes(spark, folder, table, run_date)
     return snapshot_merge(_snapshot(spark, folder, c), changes, c)
 
 
+def _published(spark: SparkSession, folder: str, rows: DataFrame, table: str, run_date: str) -> DataFrame:
+    """Publish a merged snapshot for the next day with an audit time, and read it back."""
+    c = _contracts(spark, folder)[table]
+    path = snapshot_publish(rows, work_dir(spark, "pool"), c, next_day(run_date))
+    return read_published(spark, path, c).drop("_audit_write_time")
+
+
 def merge_orders_snapshot(spark: SparkSession, folder: str, run_date: str = RUN_DATE) -> DataFrame:
-    """Yesterday's orders snapshot plus the day's changes: today's snapshot."""
-    return _merge(spark, folder, ORDERS, run_date)
+    """Yesterday's orders snapshot plus the day's changes, published as today's snapshot."""
+    return _published(spark, folder, merged(spark, folder, ORDERS, run_date), ORDERS, run_date)
 
 
 def merge_members_snapshot(spark: SparkSession, folder: str, run_date: str = RUN_DATE) -> DataFrame:
-    """Members upsert; a winning delete blanks all but the key."""
-    return _merge(spark, folder, MEMBERS, run_date)
+    """Members upsert, published; a winning delete blanks all but the key."""
+    return _published(spark, folder, merged(spark, folder, MEMBERS, run_date), MEMBERS, run_date)
 
 
 def merge_payments_snapshot(spark: SparkSession, folder: str, run_date: str = RUN_DATE) -> DataFrame:
-    """Payment documents: the day's sparse changes folded over yesterday's snapshot."""
-    return _merge(spark, folder, PAYMENTS, run_date)
+    """Payment documents, published: the day's sparse changes folded over yesterday's snapshot."""
+    return _published(spark, folder, merged(spark, folder, PAYMENTS, run_date), PAYMENTS, run_date)
 
 
 def merge_deliveries_snapshot(spark: SparkSession, folder: str, run_date: str = RUN_DATE) -> DataFrame:
-    """Deliveries upsert on the composite key (id, order_id)."""
-    return _merge(spark, folder, DELIVERIES, run_date)
+    """Deliveries upsert on the composite key (id, order_id), published."""
+    return _published(spark, folder, merged(spark, folder, DELIVERIES, run_date), DELIVERIES, run_date)
 
 
 def bootstrap_orders_snapshot(spark: SparkSession, folder: str, run_date: str = RUN_DATE) -> DataFrame:
-    """First run without a snapshot: the orders snapshot from the day's changes alone."""
+    """First run without a snapshot: the orders snapshot from the day's changes alone, published."""
     changes, c = _day_changes(spark, folder, ORDERS, run_date)
-    return snapshot_merge(None, changes, c, bootstrap=True)
+    return _published(spark, folder, snapshot_merge(None, changes, c, bootstrap=True), ORDERS, run_date)
 
 
 def live_order_status_totals(spark: SparkSession, folder: str, run_date: str = RUN_DATE) -> DataFrame:
     """Live orders per status after a day of changes, and what they are worth."""
-    merged = merge_orders_snapshot(spark, folder, run_date)
     return (
-        merged.where(~F.col("_is_deleted"))
+        merged(spark, folder, ORDERS, run_date).where(~F.col("_is_deleted"))
         .groupBy("status")
         .agg(F.count(F.lit(1)).alias("live_orders"), F.sum("amount").alias("total_amount"))
     )
@@ -353,19 +364,18 @@ def snapshot_publish_orders(spark: SparkSession, folder: str, run_date: str = RU
     """
     c = _contracts(spark, folder)[ORDERS]
     pool = work_dir(spark, "pool")
-    merged = merge_orders_snapshot(spark, folder, run_date)
-    path = snapshot_publish(merged, pool, c, next_day(run_date))
+    path = snapshot_publish(merged(spark, folder, ORDERS, run_date), pool, c, next_day(run_date))
     return publish_view(spark, f"daily_{c.table_name}", read_published(spark, path, c))
 
 
 def snapshot_partition_types(spark: SparkSession, folder: str, run_date: str = RUN_DATE) -> DataFrame:
     """Rows per partition of the merged orders snapshot, published by hour, day, month and year."""
     c, pool = _contracts(spark, folder)[ORDERS], work_dir(spark, "layouts")
-    merged = cut_lineage(merge_orders_snapshot(spark, folder, run_date))
+    rows = cut_lineage(merged(spark, folder, ORDERS, run_date))
     out = []
     for kind in PARTITION_TYPES:
         laid = replace(c, partition=replace(c.partition, partition_type=kind))
-        path = snapshot_publish(merged, f"{pool}/{kind}", laid, next_day(run_date))
+        path = snapshot_publish(rows, f"{pool}/{kind}", laid, next_day(run_date))
         parts = spark.read.parquet(path).groupBy(partition_start(laid).alias("partition_start")).agg(F.count("*").alias("row_count"))
         out.append(parts.select(F.lit(kind).alias("partition_type"), "partition_start", "row_count"))
     return reduce(DataFrame.unionByName, out)
@@ -500,25 +510,25 @@ def _validation_ms(day: str) -> int:
 
 
 def quality_metrics_rows(spark: SparkSession, folder: str, validation_date: str = VALIDATION_DATE) -> DataFrame:
-    """Each metric of the contract checks as one tagged row."""
+    """Each metric of the contract checks as one tagged row, appended to the metrics table."""
     now = datetime.now(timezone.utc)
-    out = None
+    path = f"{work_dir(spark, 'quality')}/quality_metrics"
     for c, _, metrics in _verify_all(spark, folder):
         part = qual.quality_metrics(metrics, _validation_ms(validation_date), c.source_type, c.table_name, now)
-        out = part if out is None else out.unionByName(part)
-    return out
+        audit_append(part, path, "timestamp")
+    return read_audit(spark, path)
 
 
 def quality_summary_rows(
     spark: SparkSession, folder: str, validation_date: str = VALIDATION_DATE, group: str = GROUP
 ) -> DataFrame:
-    """One verdict per contract table, with one line per failed check."""
+    """One verdict per contract table, with one line per failed check, appended to the summary table."""
     now = datetime.now(timezone.utc)
-    out = None
+    path = f"{work_dir(spark, 'quality')}/quality_summary"
     for c, checks, _ in _verify_all(spark, folder):
         part = qual.quality_summary(checks, _validation_ms(validation_date), c.source_type, c.table_name, group, now)
-        out = part if out is None else out.unionByName(part)
-    return out
+        audit_append(part, path, "timestamp")
+    return read_audit(spark, path)
 
 
 def pending_validations(
@@ -690,7 +700,12 @@ def stream_schema_evolve(spark: SparkSession, folder: str) -> DataFrame:
     for name in sorted(latest):
         versions = contract_versions(contracts_df, name)
         create_log_table(spark, root, versions[0])
-        rows += evolve_log_schema(spark, root, latest[name])
+        before = stored(table_path(folder, DAILY_TABLES[name]))
+        live_view(spark, root, versions[0], before)
+        changes = evolve_log_schema(spark, root, latest[name])
+        if any(action != "kept" for *_, action in changes):
+            live_view(spark, root, latest[name], before)
+        rows += changes
     return spark.createDataFrame(rows, "table_name string, column_name string, data_type string, action string")
 
 
@@ -715,8 +730,7 @@ def changed_snapshot_rows(spark: SparkSession, folder: str) -> DataFrame:
 def _view(spark: SparkSession, folder: str, table: str) -> DataFrame:
     root, contracts = ingest(spark, folder)
     c = contracts[table]
-    view = LiveView(lambda: _snapshot(spark, folder, c), lambda: read_log(spark, root, c), c)
-    return publish_view(spark, f"{c.table_name}_real_time", view.read())
+    return live_view(spark, root, c, stored(table_path(folder, DAILY_TABLES[table])))
 
 
 def realtime_orders_view(spark: SparkSession, folder: str) -> DataFrame:
@@ -749,12 +763,12 @@ def realtime_rollover(
     root, contracts = ingest(spark, folder)
     c = contracts[ORDERS]
     daily = f"daily_{c.table_name}"
-    publish_view(spark, daily, _snapshot(spark, folder, c))
-    view = LiveView(lambda: spark.table(daily), lambda: read_log(spark, root, c), c)
+    define_daily_view(spark, daily, table_path(folder, DAILY_TABLES[ORDERS]), c)
+    view = live_view(spark, root, c, daily)
     _, run = backfilled(spark, folder, dates)
-    publish_view(spark, daily, read_published(spark, snapshot_path(run.pool, c, next_day(dates[-1])), c))
+    define_daily_view(spark, daily, snapshot_path(run.pool, c, next_day(dates[-1])), c)
     expire_log(spark, root, c, now, EXPIRY_MS)
-    return view.read()
+    return spark.table(f"{c.table_name}_real_time").select(*view.columns)
 
 
 def snapshot_view_reconciliation(
@@ -765,7 +779,7 @@ def snapshot_view_reconciliation(
     c = contracts[ORDERS]
     _, cut = _day_window(run_date)
     log = read_log(spark, root, c).where(F.col("timestamp") < F.lit(cut).cast("timestamp"))
-    a = merge_orders_snapshot(spark, folder, run_date)
+    a = merged(spark, folder, ORDERS, run_date)
     b = realtime_view(_snapshot(spark, folder, c), log, c)
     return reconcile(a, b, list(c.constraint_keys))
 

@@ -36,6 +36,7 @@ from lakewright.contracts import Contract
 from lakewright.dialects import dialect_of
 from lakewright.functions.timefmt import expiry_cutoff_ms, second_timestamp, utc_day
 from lakewright.operators.decode import MESSAGE_ID, accepted, curated_columns, decode_table
+from lakewright.operators.realtime import define_live_view, realtime_sql, stored
 from lakewright.operators.routing import REASONS
 from lakewright.operators.quarantine import table_rejects, unrouted_messages
 from lakewright.sources.messages import spread_input
@@ -108,6 +109,12 @@ def log_path(root: str, contract: Contract) -> str:
     return f"{root.rstrip('/')}/{contract.table_name}"
 
 
+# Change logs that this process created; only those does it remove anything from.
+_created: set[str] = set()
+# Holds no rows, but tells readers all columns of a log.
+_COLUMNS_ONLY = f"{DAY}=1970-01-01/{BATCH}=-1"
+
+
 # --- Log tables ------------------------------------------------------------------
 
 def _write_text(spark: SparkSession, path: str, text: str) -> None:
@@ -125,10 +132,26 @@ def create_log_table(spark: SparkSession, root: str, contract: Contract) -> str:
     """Create a table's log from its contract if absent; returns its path."""
     path = log_path(root, contract)
     if _read_text(spark, f"{path}/{CONTRACT_DIR}") is None:
+        if not path_exists(spark, path):
+            _created.add(path)
+        _declare_columns(spark, path, contract)
+        _write_text(spark, f"{path}/{RETENTION_DIR}", "0001-01-01")
         _write_text(spark, f"{path}/{CONTRACT_DIR}", json.dumps(contract.raw))
     return path
 
 
+def _declare_columns(spark: SparkSession, path: str, contract: Contract) -> None:
+    stored_fields = [f for f in log_schema(contract).fields if f.name not in (DAY, BATCH)]
+    spark.createDataFrame([], T.StructType(stored_fields)).write.mode("append").parquet(f"{path}/{_COLUMNS_ONLY}")
+
+
+def live_view(spark: SparkSession, root: str, contract: Contract, daily: str) -> DataFrame:
+    """Define `<table>_real_time`, the snapshot `daily` (a relation in SQL text) overlaid with the change log."""
+    path = log_path(root, contract)
+    kept = f"{DAY} >= (select max(cast(value as date)) from text.`{path}/{RETENTION_DIR}`)"
+    return define_live_view(spark, f"{contract.table_name}_real_time", realtime_sql(spark, daily, stored(path), contract, kept))
+
+
 def stored_contract(spark: SparkSession, root: str, contract: Contract) -> Contract | None:
     from lakewright.contracts import parse_contract
 
@@ -154,8 +177,9 @@ def read_log(spark: SparkSession, root: str, contract: Contract) -> DataFrame:
 def expire_log(spark: SparkSession, root: str, contract: Contract, now: datetime | str, expiry_ms: int) -> str:
     """Expire day partitions that end at or before UTC midnight of (now - expiry).
 
-    The cutoff day is recorded with the table; every read through
-    :func:`read_log` prunes the expired days. Returns the first kept day.
+    The cutoff day is recorded with the table, and every read prunes the expired days. Their files go
+    at once if this process created the log; those of other logs are left to the storage's
+    lifecycle rules. Returns the first kept day.
     """
     cutoff = expiry_cutoff_ms(now, expiry_ms)
     day = datetime.fromtimestamp(cutoff / 1000, tz=timezone.utc).strftime("%Y-%m-%d")
@@ -163,6 +187,12 @@ def expire_log(spark: SparkSession, root: str, contract: Contract, now: datetime
     previous = _read_text(spark, f"{path}/{RETENTION_DIR}")
     if previous is None or previous < day:
         _write_text(spark, f"{path}/{RETENTION_DIR}", day)
+    if path in _created:
+        hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        files = hadoop(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        for old in files.globStatus(hadoop(f"{path}/{DAY}=*")) or []:
+            if "1970-01-01" < old.getPath().getName().removeprefix(f"{DAY}=") < day:
+                files.delete(old.getPath(), True)
     return day
 
 
@@ -205,6 +235,7 @@ def evolve_log_schema(
     if old_types != new_types:
         _write_text(spark, f"{log_path(root, contract)}/{TYPES_DIR}", json.dumps(ever | new_types))
         _write_text(spark, f"{log_path(root, contract)}/{CONTRACT_DIR}", json.dumps(contract.raw))
+        _declare_columns(spark, log_path(root, contract), contract)
     return out
 
 

@@ -27,7 +27,7 @@ def test_daily_run_publishes_the_merge(spark, sf0001):
     for name in contracts:
         c = contracts[name]
         published = read_published(spark, snapshot_path(run.pool, c, "2026-03-15"), c).drop("_audit_write_time")
-        merged = jobs._merge(spark, sf0001, name, "2026-03-14")
+        merged = jobs.merged(spark, sf0001, name, "2026-03-14")
         assert _rows(published) == _rows(merged)
     orders = snapshot_path(run.pool, contracts["shopdb_orders"], "2026-03-15")
     assert any(d.startswith("_partition_day=") for d in os.listdir(orders))

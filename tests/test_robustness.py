@@ -5,6 +5,7 @@ Messages are made up for the tests.
 
 from __future__ import annotations
 
+from itertools import chain, repeat
 from dataclasses import replace
 
 import pytest
@@ -14,12 +15,12 @@ from lakewright.operators.decode import accepted, curate, decode_table
 from lakewright.operators.profile import profile_columns
 from lakewright.operators.quality import Check, compute_metrics
 from lakewright.operators.quarantine import table_rejects
-from lakewright.operators.realtime import LiveView
+from lakewright.operators.realtime import stored
 from lakewright.plans import jobs
 from lakewright.plans.daily import DailyRun, snapshot_source
 from lakewright.sources.messages import read_message_stream
 from lakewright.sources.snapshots import snapshot_path
-from lakewright.streaming.ingest import evolve_log_schema, read_log, start_ingest
+from lakewright.streaming.ingest import evolve_log_schema, expire_log, live_view, process_batch, read_log, start_ingest
 
 from messages import contracts, frame
 from test_streaming import CUTOFF, EXPIRY, NOW, _append, _orders
@@ -47,11 +48,35 @@ def test_live_view_sees_new_changes(spark, tmp_path):
     cs, inbox, root = contracts(), str(tmp_path / "in"), str(tmp_path / "logs")
     orders = cs["shopdb_orders"]
     evolve_log_schema(spark, root, orders)
-    view = LiveView(lambda: spark.createDataFrame([], orders.snapshot_schema), lambda: read_log(spark, root, orders), orders)
+    spark.createDataFrame([], orders.snapshot_schema).write.parquet(str(tmp_path / "daily"))
+    live_view(spark, root, orders, stored(str(tmp_path / "daily")))
     for offset in (1, 2):
         _append(spark, [_orders(offset, CUTOFF + 1000 * offset)], inbox)
         start_ingest(read_message_stream(spark, inbox), cs, root, str(tmp_path / "c"), NOW, EXPIRY).awaitTermination()
-        assert view.read().count() == offset
+        assert spark.sql("select count(*) from shopdb_orders_real_time where id is not null or id is null").first()[0] == offset
+    assert any((tmp_path / "logs/shopdb_orders").glob("_ts_day=2026-*"))
+    assert expire_log(spark, root, orders, "2030-01-01T00:00:00+00:00", EXPIRY) == "2029-12-30"
+    assert not any((tmp_path / "logs/shopdb_orders").glob("_ts_day=2026-*"))
+    assert spark.table("shopdb_orders_real_time").count() == 0
+
+
+def test_files_of_other_logs_are_kept(spark, tmp_path):
+    cs, root = contracts(), str(tmp_path / "logs")
+    process_batch(frame(spark, [_orders(1, CUTOFF + 1000)]), 0, cs, root, CUTOFF)
+    expire_log(spark, root, cs["shopdb_orders"], "2030-01-01T00:00:00+00:00", EXPIRY)
+    assert read_log(spark, root, cs["shopdb_orders"]).count() == 0
+    assert any((tmp_path / "logs/shopdb_orders").glob("_ts_day=2026-*"))
+
+
+def test_the_cutoff_follows_the_clock(spark, tmp_path):
+    """One running stream: the second change arrives when the clock has moved past its day."""
+    cs, inbox, root = contracts(), str(tmp_path / "in"), str(tmp_path / "logs")
+    clock = chain([NOW], repeat("2026-03-20T00:00:00+00:00"))
+    for offset in (1, 2):
+        _append(spark, [_orders(offset, CUTOFF + 1000 * offset)], inbox)
+    stream = read_message_stream(spark, inbox, max_files_per_trigger=1)
+    start_ingest(stream, cs, root, str(tmp_path / "c"), lambda: next(clock), EXPIRY).awaitTermination()
+    assert read_log(spark, root, cs["shopdb_orders"]).count() == 1
 
 
 def test_unfinished_snapshot_is_not_used(spark, tmp_path):
