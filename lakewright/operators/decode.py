@@ -215,16 +215,16 @@ def raw_changes(decoded: DataFrame, contract: Contract) -> DataFrame:
     return accepted(decoded).select(*raw_columns(contract), "partition", "offset")
 
 
-def lake_changes(raw: DataFrame, contract: Contract) -> DataFrame:
+def lake_changes(raw: DataFrame, contract: Contract, keep: tuple[str, ...] = ()) -> DataFrame:
     """Rows of a table's raw lake typed onto a contract, as :func:`curate` types messages.
 
-    Rows archived twice stay twice; merges tolerate copies.
+    Rows archived twice stay twice; merges tolerate copies. The raw columns in `keep` follow.
     """
     op = F.lower("op")
     image = F.when(op == "d", F.col("before")).otherwise(F.col("after")) if dialect_of(contract.source_type).delete_image == "before" else F.col("after")
     df = compute_once(raw, _op_lc=op, _image=image, _src=parse_source(F.col("source")))
     df = df.withColumn("_event_ms", integer_text_to_long(F.col("_src.ts_ms")))
-    return parse_image(df, contract).select(*curated_columns(contract))
+    return parse_image(df, contract).select(*curated_columns(contract), *keep)
 
 
 # --- Typed changes -------------------------------------------------------------------
