@@ -7,17 +7,21 @@ also stands in some item.
 
 from __future__ import annotations
 
+from array import array
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from lakewright.llm.text import ALPHANUMERIC, Words, keep_texts, per_text
+from lakewright.llm.text import ALPHANUMERIC, Words, small_batches
+from lakewright.session import cut_lineage
 
-#: Words that all test items together may have; the automaton travels to every task.
-MOST_WORDS = 20_000_000
+#: Bytes of test items in one automaton, which travels to every task; more items are searched for in turns.
+PART_BYTES = 4 << 20
 
 
 @dataclass
@@ -37,6 +41,14 @@ class Passages:
     short: dict[int, list] = field(default_factory=dict)
     words: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint64))
     least: int = 0
+    #: Where a state leads if only one word goes on from it, and that word.
+    only: array = field(default_factory=lambda: array("Q"))
+    then: array = field(default_factory=lambda: array("i"))
+    #: The state that stands for the last `window` words of a longer sequence.
+    home: array = field(default_factory=lambda: array("i"))
+    #: The longest end of a sequence that is the last word of a short item; 0 if none is.
+    ends: array = field(default_factory=lambda: array("i"))
+    order: list[int] = field(default_factory=list)
 
     @classmethod
     def build(cls, items: list[tuple], window: int = 13) -> Passages:
@@ -48,18 +60,45 @@ class Passages:
             last = 0
             for w in words_:
                 last = self._extend(last, w)
+        self._compact()
         for (name, _), words_ in zip(items, lists, strict=True):
             if 0 < len(words_) < window:
                 at = 0
                 for w in words_:
-                    at = self.next[at][w]
+                    at = self._after(at, w)
                 self.short.setdefault(at, []).append((len(words_), name))
             for at, _ in self._windows(words_):
                 self.holders.setdefault(at, set()).add(name)
+        self.ends = array("i", bytes(4 * len(self.size)))
+        for at in self.order:
+            self.ends[at] = at if at in self.short else self.ends[self.link[at]]
+        self.order = []
+        shared = {}  # neighbouring windows have the same holders
+        self.holders = {at: shared.setdefault(held := frozenset(names), held) for at, names in self.holders.items()}
         self.words = np.unique(words.hashes)
         self.least = min([window, *(len(x) for x in lists if x)])
         return self
 
+    def _compact(self) -> None:
+        """Most states lead to one other: arrays hold those, and only the others keep a dictionary."""
+        self.only, self.then = array("Q", bytes(8 * len(self.next))), array("i", [-1]) * len(self.next)
+        for at, after in enumerate(self.next):
+            if len(after) == 1:
+                ((self.only[at], self.then[at]),) = after.items()
+        self.next = {at: after for at, after in enumerate(self.next) if len(after) > 1}
+        self.link, self.size = array("i", self.link), array("i", self.size)
+        self.home = array("i", range(len(self.size)))
+        self.order = sorted(range(1, len(self.size)), key=self.size.__getitem__)
+        for at in self.order:
+            if self.size[self.link[at]] >= self.window:
+                self.home[at] = self.home[self.link[at]]
+
+    def _after(self, at: int, word: int) -> int:
+        """The state that a word leads to, or -1."""
+        if at in self.next:
+            return self.next[at].get(word, -1)
+        return self.then[at] if self.only[at] == word else -1
+
     def _copy(self, of: int, size: int) -> int:
         self.next.append(dict(self.next[of]))
         self.link.append(self.link[of])
@@ -98,20 +137,18 @@ class Passages:
         """After each word: its position, the state and the length of the longest match."""
         at = length = 0
         for i, w in enumerate(words):
-            while at and w not in self.next[at]:
+            while (after := self._after(at, w)) < 0 and at:
                 at = self.link[at]
                 length = self.size[at]
-            if w in self.next[at]:
-                at, length = self.next[at][w], length + 1
+            if after >= 0:
+                at, length = after, length + 1
             yield i, at, length
 
     def _windows(self, words: list[int]):
         """The state of each window found, and the position after it."""
         for i, at, length in self._matches(words):
             if length >= self.window:
-                while self.size[self.link[at]] >= self.window:
-                    at = self.link[at]
-                yield at, i + 1
+                yield self.home[at], i + 1
 
     def find(self, words: list[int]) -> tuple[list[tuple[int, int]], set]:
         """Spans of words inside windows of items, and the items whose windows occur."""
@@ -121,16 +158,16 @@ class Passages:
             items |= self.holders[at]
         if self.short:
             for i, at, length in self._matches(words):
-                while at > 0:
-                    for n, name in self.short.get(at, ()):
+                while (at := self.ends[at]) > 0:
+                    for n, name in self.short[at]:
                         if n <= length:
                             spans.append((i + 1 - n, i + 1))
                             items.add(name)
                     at = self.link[at]
         return spans, items
 
-    def search(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[set]]:
-        """Words, words inside windows, and items found, for each text."""
+    def search(self, texts: pa.Array) -> tuple[Words, np.ndarray, list[set]]:
+        """The words, whether each is inside a window, and the items found in each text."""
         words = Words(texts, ALPHANUMERIC, lower=True)
         row, hit, items = words.row, np.zeros(len(words) + 1, np.int64), [set() for _ in range(len(texts))]
         if len(self.words) and len(words):
@@ -144,34 +181,81 @@ class Passages:
                     for s, e in spans:
                         hit[a + s] += 1
                         hit[a + e] -= 1
-        inside = np.concatenate([[0], np.cumsum(np.cumsum(hit)[:-1] > 0)])
-        return words.counts, np.diff(inside[words.first]), items
+        return words, np.cumsum(hit)[:-1] > 0, items
+
+
+def _parts(items: DataFrame, window: int, id_col: str = "item_id", text_col: str = "text") -> Iterator[tuple[Passages, bool]]:
+    """Automata that hold all test items between them, and whether more follow."""
+    named = items.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text"))
+    count = max(1, -(-(named.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES))
+    for i in range(count):
+        part = named.where(F.pmod(F.xxhash64("id", "text"), F.lit(count)) == i)
+        yield Passages.build([tuple(r) for r in part.collect()], window), i + 1 < count
+
+
+def _spans(words: Words, inside: np.ndarray) -> pa.ListArray:
+    """Begin and end of each stretch of words inside windows, counted within its text."""
+    at = np.arange(len(words)) + words.row  # a gap between texts keeps their stretches apart
+    flags = np.zeros(len(words) + len(words.first), bool)
+    flags[at] = inside
+    edges = np.flatnonzero(np.diff(flags, prepend=False, append=False))
+    begin = words.first[:-1] + np.arange(len(words.first) - 1)
+    row = np.searchsorted(begin, edges[::2], "right") - 1
+    ends = (edges.reshape(-1, 2) - begin[row][:, None]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(2 * np.searchsorted(row, np.arange(len(words.first))).astype(np.int32)), pa.array(ends.ravel()))
+
+
+def _add_spans(words: Words, inside: np.ndarray, spans: pa.ListArray) -> np.ndarray:
+    """Words inside windows, or inside the spans found before."""
+    change = np.zeros(len(words) + 1, np.int64)
+    begin = np.repeat(words.first[:-1], np.array(spans.value_lengths(), np.int64))
+    edges = (np.array(spans.flatten(), np.int64) + begin).reshape(-1, 2)
+    np.add.at(change, edges[:, 0], 1)
+    np.add.at(change, edges[:, 1], -1)
+    return inside | (np.cumsum(change)[:-1] > 0)
+
 
+def mark_passages(docs: DataFrame, passages: DataFrame, window: int = 13, text_col: str = "text", keep_text: bool = True) -> DataFrame:
+    """`docs` with `n_words`, `spans` and `item_ids`: what of each text stands in which test items.
 
-def load_passages(items: DataFrame, window: int = 13, id_col: str = "item_id", text_col: str = "text") -> Passages:
-    """The automaton of a table of test items. Raises ValueError beyond MOST_WORDS words."""
-    size = items.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
-    if size > 2 * MOST_WORDS:  # a word and what follows it take two bytes at least
-        raise ValueError(f"test items have {size} bytes; search for them in parts")
-    return Passages.build([(r[0], r[1]) for r in items.select(F.col(id_col).cast("string"), text_col).toLocalIterator()], window)
+    `spans` has the first word and the word after the last, in turns, of each stretch of words inside occurring
+    windows. Without `keep_text` the text goes.
+    """
+    found = ("n_words", "spans", "item_ids")
+    docs = docs.drop(*found)
+    marked = docs.select("*", F.lit(0).cast("bigint").alias("n_words"), F.array().cast("array<int>").alias("spans"), F.array().cast("array<string>").alias("item_ids"))
+    for automaton, more in _parts(passages, window):
+        columns = [c for c in marked.columns if keep_text or more or c != text_col]
+
+        def run(batches, automaton=automaton, columns=columns):
+            for batch in small_batches(batches, text_col):
+                words, inside, items = automaton.search(batch[text_col])
+                spans = _spans(words, _add_spans(words, inside, batch["spans"]))
+                names = pa.array([sorted((new - {None}) | set(old)) for new, old in zip(items, batch["item_ids"].to_pylist(), strict=True)], pa.list_(pa.string()))
+                new = {"n_words": pa.array(words.counts), "spans": spans, "item_ids": names}
+                yield pa.RecordBatch.from_arrays([new[c] if c in new else batch[c] for c in columns], names=columns)
+
+        marked = marked.mapInArrow(run, T.StructType([marked.schema[c] for c in columns]))
+        marked = cut_lineage(marked) if more else marked
+    return marked
+
+
+def _n_hit(spans: str = "spans") -> Column:
+    """Words in all spans."""
+    return F.aggregate(F.transform(spans, lambda e, i: F.when(i % 2 == 0, -e).otherwise(e).cast("bigint")), F.lit(0).cast("bigint"), lambda a, x: a + x)
 
 
 def contamination(docs: DataFrame, passages: DataFrame, window: int = 13, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """How much of each document stands in test items.
 
-    Returns `id_col`, `n_words`, `n_hit` (words inside an occurring window) and `item_ids`
-    (items with occurring windows, as sorted strings) for every row of `docs`. Words are
-    runs of digits, ASCII letters (case ignored) and characters beyond ASCII. NULL and
+    Returns `id_col`, `n_words`, `n_hit` (words inside an occurring window), `item_ids` (items with
+    occurring windows, as sorted strings) and `spans` (see :func:`mark_passages`) for every row of `docs`.
+    Words are runs of digits, ASCII letters (case ignored) and characters beyond ASCII. NULL and
     empty texts have no words; an item without an id marks words but is not listed. No rows
     give no rows. Other columns are ignored.
     """
-    automaton = load_passages(passages, window)
-
-    def score(texts):
-        n, hit, items = automaton.search(texts)
-        return {"n_words": n, "n_hit": hit, "item_ids": pa.array([sorted(x - {None}) for x in items], pa.list_(pa.string()))}
-
-    return per_text(docs, score, "n_words bigint, n_hit bigint, item_ids array<string>", id_col, text_col)
+    marked = mark_passages(docs.select(F.col(id_col), F.col(text_col).alias("_text")), passages, window, "_text", keep_text=False)
+    return marked.select(id_col, "n_words", _n_hit().alias("n_hit"), "item_ids", "spans")
 
 
 def is_contaminated(n_words, n_hit, share: int = 20):
@@ -179,12 +263,28 @@ def is_contaminated(n_words, n_hit, share: int = 20):
     return (n_hit > 0) & (n_hit * share >= n_words)
 
 
-def drop_contaminated(docs: DataFrame, passages: DataFrame, window: int = 13, text_col: str = "text") -> DataFrame:
-    """The documents that are not contaminated, unchanged, with all their columns."""
-    automaton = load_passages(passages, window)
+def _without_spans(texts: pa.Array, spans: pa.ListArray) -> pa.Array:
+    """Texts without the words in the spans, and what stands between those."""
+    words, out = Words(texts, ALPHANUMERIC, lower=True), []
+    for i, (text, cuts) in enumerate(zip(texts.to_pylist(), spans.to_pylist(), strict=True)):
+        if cuts:
+            data, kept, at = text.encode(), [], 0
+            for a, b in zip(cuts[::2], cuts[1::2], strict=True):
+                kept.append(data[at : words.starts[words.first[i] + a] - words.offsets[i]])
+                at = words.ends[words.first[i] + b - 1] - words.offsets[i]
+            text = b"".join([*kept, data[at:]]).decode()
+        out.append(text)
+    return pa.array(out, texts.type)
+
+
+def decontaminate(docs: DataFrame, passages: DataFrame, window: int = 13, text_col: str = "text") -> DataFrame:
+    """The documents that are not contaminated, with all their columns; passages of test items are cut from their texts."""
+    marked = mark_passages(docs, passages, window, text_col).where(~is_contaminated(F.col("n_words"), _n_hit()))
+
+    columns = docs.columns
 
-    def keep(texts):
-        n, hit, _ = automaton.search(texts)
-        return ~is_contaminated(n, hit)
+    def cut(batches):
+        for batch in small_batches(batches, text_col):
+            yield pa.RecordBatch.from_arrays([_without_spans(batch[c], batch["spans"]) if c == text_col else batch[c] for c in columns], names=columns)
 
-    return keep_texts(docs, keep, text_col)
+    return marked.select(*columns, "spans").mapInArrow(cut, docs.schema)

@@ -8,11 +8,14 @@ place in its source's order, so no task ever orders a whole source.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Slices of the key range; a task orders the documents of one slice of one source.
-SLICES = 1024
+#: Slices of the key range, at least, and documents in one; a task orders one slice of one source.
+SLICES, SLICE_ROWS = 1024, 20_000
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, most: float = 2.0) -> DataFrame:
@@ -64,11 +67,16 @@ def mix_sources(
         sized = sized.join(known, F.col("id") == F.col("known"), "left").drop("known").fillna(1.0, ["weight"])
     chance = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "id"), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
     key = -F.log(chance) / F.greatest("weight", F.lit(1e-9))
-    keyed = sized.withColumn("key", key).withColumn("slice", F.least(F.floor((1 - F.exp(-F.col("key"))) * SLICES), F.lit(SLICES - 1)))
-    slices = keyed.groupBy("source", "slice").agg(F.sum("size").alias("slice_size"))
+    # How the keys are spread follows from the weights, here rounded to powers of two, so slices hold about equal numbers.
+    kinds = sized.groupBy(F.round(F.log2(F.greatest("weight", F.lit(1e-9)))).alias("power")).count().collect()
+    rows = sum(r["count"] for r in kinds)
+    slices = max(SLICES, rows // SLICE_ROWS)
+    above = reduce(add, (F.exp(F.col("key") * F.lit(-(2.0 ** r["power"]))) * F.lit(r["count"] / rows) for r in kinds), F.lit(0.0))
+    keyed = sized.withColumn("key", key).withColumn("slice", F.greatest(F.least(F.floor((1 - above) * slices), F.lit(slices - 1)), F.lit(0)))
+    sums = keyed.groupBy("source", "slice").agg(F.sum("size").alias("slice_size"))
     earlier = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    placed = slices.select("source", "slice", F.coalesce(F.sum("slice_size").over(earlier), F.lit(0)).alias("before"))
-    targets = source_targets(slices.groupBy("source").agg(F.sum("slice_size").alias("source_size")), weights, share, most)
+    placed = sums.select("source", "slice", F.coalesce(F.sum("slice_size").over(earlier), F.lit(0)).alias("before"))
+    targets = source_targets(sums.groupBy("source").agg(F.sum("slice_size").alias("source_size")), weights, share, most)
     plan = placed.alias("p").join(targets.alias("t"), F.col("p.source").eqNullSafe(F.col("t.source"))).select(F.col("p.source").alias("plan_source"), F.col("slice").alias("plan_slice"), "before", "source_size", "target")
     in_slice = Window.partitionBy("source", "slice").orderBy("key", "id", "size").rowsBetween(Window.unboundedPreceding, -1)
     ordered = keyed.withColumn("inside", F.coalesce(F.sum("size").over(in_slice), F.lit(0)))

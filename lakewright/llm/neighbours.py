@@ -25,6 +25,8 @@ BLOCK, LIST, ORDERS = 512, 6, 12
 TILE = 1024
 #: Vectors in an audit, the share of their links to find, and how often to add orders for it.
 AUDIT, RECALL, TRIES = 1000, 0.98, 20
+#: Vectors with links that an audit needs, and how many times AUDIT it takes for them at most.
+LINKED, ROUNDS = 100, 64
 
 
 def _matrix(column) -> np.ndarray:
@@ -193,24 +195,39 @@ def _count_links(grouped: DataFrame, least: float) -> DataFrame:
 def _recall(units: DataFrame, linked: DataFrame, least: float) -> float:
     """The share of links found, for a sample of vectors compared with all.
 
+    Where few vectors have links, the sample grows until LINKED of them are in it, all vectors are, or it has
+    ROUNDS times AUDIT vectors; the table then has fewer links than one in so many vectors.
     A vector weighs less the more links it has, so that each group counts about the same and
     a large one does not hide pairs that were missed.
     """
     placed = units.join(linked.select(F.col("node").alias("id"), "root"), "id", "left").select("id", F.coalesce("root", "id").alias("root"), "unit")
-    sample = placed.orderBy(F.xxhash64(F.lit(3), "id")).limit(AUDIT).toPandas()
-    if sample.empty:
-        return 1.0
+    taken, size, found = 0, AUDIT, []
+    while taken < AUDIT * ROUNDS and len(found) < LINKED:
+        sample = placed.orderBy(F.xxhash64(F.lit(3), "id"), "id").offset(taken).limit(size).toPandas()
+        if sample.empty:
+            break
+        found += _true_links(placed, sample, least)
+        taken, size = taken + len(sample), 3 * (taken + len(sample))
+    weight = sum(1 / (n + 1) for n, _ in found)
+    return sum(same / n / (n + 1) for n, same in found) / weight if found else 1.0
+
+
+def _true_links(placed: DataFrame, sample, least: float) -> list[tuple[int, int]]:
+    """For each sampled vector that has links: how many, and how many within its group."""
     ids, roots, x = sample["id"].to_numpy(), sample["root"].to_numpy(), _matrix(pa.array(sample["unit"]))
 
     def count(batches):
         for batch in batches:
-            near = (x @ _matrix(batch["unit"]).T >= least) & (ids[:, None] != np.array(batch["id"])[None])
-            same = near & (roots[:, None] == np.array(batch["root"])[None])
-            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(near.sum(1)), pa.array(same.sum(1))], names=["id", "n", "same"])
-
-    true = placed.mapInArrow(count, "id bigint, n bigint, same bigint").groupBy("id").agg(F.sum("n").alias("n"), F.sum("same").alias("same")).where("n > 0")
-    found = true.agg(F.sum(F.col("same") / F.col("n") / (F.col("n") + 1)) / F.sum(1 / (F.col("n") + 1))).first()[0]
-    return 1.0 if found is None else found
+            all_ids, all_roots, y = np.array(batch["id"]), np.array(batch["root"]), _matrix(batch["unit"]).T
+            for i in range(0, len(ids), AUDIT):
+                part = slice(i, i + AUDIT)
+                near = (x[part] @ y >= least) & (ids[part, None] != all_ids[None])
+                some = near.any(1)
+                same = near & (roots[part, None] == all_roots[None])
+                yield pa.RecordBatch.from_arrays([pa.array(ids[part][some]), pa.array(near.sum(1)[some]), pa.array(same.sum(1)[some])], names=["id", "n", "same"])
+
+    true = placed.mapInArrow(count, "id bigint, n bigint, same bigint").groupBy("id").agg(F.sum("n").alias("n"), F.sum("same").alias("same"))
+    return [(r["n"], r["same"]) for r in true.collect()]
 
 
 def near_embeddings(vectors: DataFrame, least: float = 0.9, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:

@@ -55,3 +55,13 @@ def test_one_pair_links_two_dense_groups(spark):
     x = np.column_stack([np.cos(np.radians(degrees)), np.sin(np.radians(degrees))])
     got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in neighbours.near_embeddings(spark.createDataFrame([(i, v, "x") for i, v in enumerate(x.tolist())], SCHEMA)).collect()}
     assert got == {i: (20 if i in (0, 20) else 19, 0 if i < 40 else 40) for i in range(60)}
+
+
+def test_rare_links_are_audited(spark, monkeypatch):
+    """One pair among many vectors: the sample grows until the pair is in it."""
+    monkeypatch.setattr(neighbours, "AUDIT", 50)
+    x = np.random.default_rng(4).standard_normal((800, 64))
+    x[1] = x[0] + 0.01
+    units = neighbours.unit_vectors(spark.createDataFrame([(i, v, "x") for i, v in enumerate(x.tolist())], SCHEMA), "vec_id", "embedding")
+    none = spark.createDataFrame([], "node bigint, root bigint")
+    assert neighbours._recall(units, none, 0.9) == 0
