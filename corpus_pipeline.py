@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakewright.llm import queries
-from lakewright.llm.contamination import drop_contaminated
+from lakewright.llm.contamination import decontaminate
 from lakewright.llm.mixture import take_mixture
 from lakewright.llm.credentials import mask_secrets
 from lakewright.llm.simhash import drop_near_duplicates
@@ -30,8 +30,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents of which one word in twenty or more stands in benchmark items."""
-    return drop_contaminated(docs, read_table(spark, folder, "benchmark"))
+    """Drop documents of which one word in twenty or more stands in benchmark items; cut such passages from the others."""
+    return decontaminate(docs, read_table(spark, folder, "benchmark"))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
