@@ -8,12 +8,12 @@ also stands in some item.
 from __future__ import annotations
 
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -215,47 +215,54 @@ def _add_spans(words: Words, inside: np.ndarray, spans: pa.ListArray) -> np.ndar
     return inside | (np.cumsum(change)[:-1] > 0)
 
 
-def mark_passages(docs: DataFrame, passages: DataFrame, window: int = 13, text_col: str = "text", keep_text: bool = True) -> DataFrame:
-    """`docs` with `n_words`, `spans` and `item_ids`: what of each text stands in which test items.
+def _search(docs: DataFrame, passages: DataFrame, window: int, text_col: str, finish: Callable, schema: str | T.StructType) -> DataFrame:
+    """Search all texts for all test items.
 
-    `spans` has the first word and the word after the last, in turns, of each stretch of words inside occurring
-    windows. Without `keep_text` the text goes.
+    finish: makes the result from a batch of rows, their words, spans (first word, and word after the last, in
+    turns, of each stretch of words inside occurring windows) and item ids. One pass does both, so a task needs
+    one Python process.
     """
-    found = ("n_words", "spans", "item_ids")
-    docs = docs.drop(*found)
-    marked = docs.select("*", F.lit(0).cast("bigint").alias("n_words"), F.array().cast("array<int>").alias("spans"), F.array().cast("array<string>").alias("item_ids"))
+    marked = docs.select("*", F.array().cast("array<int>").alias("_spans"), F.array().cast("array<string>").alias("_items"))
     for automaton, more in _parts(passages, window):
-        columns = [c for c in marked.columns if keep_text or more or c != text_col]
 
-        def run(batches, automaton=automaton, columns=columns):
+        def run(batches, automaton=automaton, more=more):
             for batch in small_batches(batches, text_col):
                 words, inside, items = automaton.search(batch[text_col])
-                spans = _spans(words, _add_spans(words, inside, batch["spans"]))
-                names = pa.array([sorted((new - {None}) | set(old)) for new, old in zip(items, batch["item_ids"].to_pylist(), strict=True)], pa.list_(pa.string()))
-                new = {"n_words": pa.array(words.counts), "spans": spans, "item_ids": names}
-                yield pa.RecordBatch.from_arrays([new[c] if c in new else batch[c] for c in columns], names=columns)
-
-        marked = marked.mapInArrow(run, T.StructType([marked.schema[c] for c in columns]))
-        marked = cut_lineage(marked) if more else marked
+                spans = _spans(words, _add_spans(words, inside, batch["_spans"]))
+                names = pa.array([sorted((new - {None}) | set(old)) for new, old in zip(items, batch["_items"].to_pylist(), strict=True)], pa.list_(pa.string()))
+                if more:
+                    yield pa.RecordBatch.from_arrays([*batch.columns[:-2], spans, names], names=batch.schema.names)
+                else:
+                    yield finish(batch, words, spans, names)
+
+        marked = cut_lineage(marked.mapInArrow(run, marked.schema)) if more else marked.mapInArrow(run, schema)
     return marked
 
 
-def _n_hit(spans: str = "spans") -> Column:
-    """Words in all spans."""
-    return F.aggregate(F.transform(spans, lambda e, i: F.when(i % 2 == 0, -e).otherwise(e).cast("bigint")), F.lit(0).cast("bigint"), lambda a, x: a + x)
+def _n_hit(spans: pa.ListArray) -> np.ndarray:
+    """Words in all spans of each text."""
+    edges = np.array(spans.flatten(), np.int64).reshape(-1, 2)
+    ends = np.concatenate([[0], np.cumsum(edges[:, 1] - edges[:, 0])])
+    return np.diff(ends[np.array(spans.offsets, np.int64) // 2])
 
 
 def contamination(docs: DataFrame, passages: DataFrame, window: int = 13, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """How much of each document stands in test items.
 
-    Returns `id_col`, `n_words`, `n_hit` (words inside an occurring window), `item_ids` (items with
-    occurring windows, as sorted strings) and `spans` (see :func:`mark_passages`) for every row of `docs`.
-    Words are runs of digits, ASCII letters (case ignored) and characters beyond ASCII. NULL and
-    empty texts have no words; an item without an id marks words but is not listed. No rows
-    give no rows. Other columns are ignored.
+    Returns for every row of `docs`: `id_col`, `n_words`, `n_hit` (words inside an occurring window),
+    `item_ids` (items with occurring windows, as sorted strings) and `spans` (the first word, and the word after the
+    last, in turns, of each stretch of such words). Words are runs of digits, ASCII letters (case
+    ignored) and characters beyond ASCII. NULL and empty texts have no words; an item without
+    an id marks words but is not listed. No rows give no rows. Other columns are ignored.
     """
-    marked = mark_passages(docs.select(F.col(id_col), F.col(text_col).alias("_text")), passages, window, "_text", keep_text=False)
-    return marked.select(id_col, "n_words", _n_hit().alias("n_hit"), "item_ids", "spans")
+
+    def finish(batch, words, spans, names):
+        columns = [batch["_id"], pa.array(words.counts), pa.array(_n_hit(spans)), names, spans]
+        return pa.RecordBatch.from_arrays(columns, names=["_id", "n_words", "n_hit", "item_ids", "spans"])
+
+    kind = docs.schema[id_col].dataType.simpleString()
+    schema = f"_id {kind}, n_words bigint, n_hit bigint, item_ids array<string>, spans array<int>"
+    return _search(docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")), passages, window, "_text", finish, schema).withColumnRenamed("_id", id_col)
 
 
 def is_contaminated(n_words, n_hit, share: int = 20):
@@ -263,28 +270,26 @@ def is_contaminated(n_words, n_hit, share: int = 20):
     return (n_hit > 0) & (n_hit * share >= n_words)
 
 
-def _without_spans(texts: pa.Array, spans: pa.ListArray) -> pa.Array:
+def _without_spans(texts: pa.Array, words: Words, spans: pa.ListArray) -> pa.Array:
     """Texts without the words in the spans, and what stands between those."""
-    words, out = Words(texts, ALPHANUMERIC, lower=True), []
-    for i, (text, cuts) in enumerate(zip(texts.to_pylist(), spans.to_pylist(), strict=True)):
-        if cuts:
-            data, kept, at = text.encode(), [], 0
-            for a, b in zip(cuts[::2], cuts[1::2], strict=True):
-                kept.append(data[at : words.starts[words.first[i] + a] - words.offsets[i]])
-                at = words.ends[words.first[i] + b - 1] - words.offsets[i]
-            text = b"".join([*kept, data[at:]]).decode()
-        out.append(text)
+    out = texts.to_pylist()
+    for i in np.flatnonzero(np.array(spans.value_lengths())):
+        data, first, kept, at = out[i].encode(), words.first[i], [], 0
+        cuts = spans[i].as_py()
+        for a, b in zip(cuts[::2], cuts[1::2], strict=True):
+            kept.append(data[at : words.starts[first + a] - words.offsets[i]])
+            at = words.ends[first + b - 1] - words.offsets[i]
+        out[i] = b"".join([*kept, data[at:]]).decode()
     return pa.array(out, texts.type)
 
 
 def decontaminate(docs: DataFrame, passages: DataFrame, window: int = 13, text_col: str = "text") -> DataFrame:
     """The documents that are not contaminated, with all their columns; passages of test items are cut from their texts."""
-    marked = mark_passages(docs, passages, window, text_col).where(~is_contaminated(F.col("n_words"), _n_hit()))
-
     columns = docs.columns
 
-    def cut(batches):
-        for batch in small_batches(batches, text_col):
-            yield pa.RecordBatch.from_arrays([_without_spans(batch[c], batch["spans"]) if c == text_col else batch[c] for c in columns], names=columns)
+    def finish(batch, words, spans, names):
+        texts = _without_spans(batch[text_col], words, spans)
+        rows = pa.RecordBatch.from_arrays([texts if c == text_col else batch[c] for c in columns], names=columns)
+        return rows.filter(pa.array(~is_contaminated(words.counts, _n_hit(spans))))
 
-    return marked.select(*columns, "spans").mapInArrow(cut, docs.schema)
+    return _search(docs, passages, window, text_col, finish, docs.schema)
