@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from lakewright.operators.quarantine import rejected_messages
 from lakewright.plans import jobs
 
 
@@ -13,11 +14,16 @@ def _plan(df) -> str:
 
 @pytest.mark.parametrize(
     "name",
-    ["curate_orders_changes", "curate_payments_changes", "bad_message_quarantine", "merge_orders_snapshot",
-     "merge_payments_snapshot", "verify_contract_rules", "profile_columns", "live_order_status_totals"],
+    ["curate_orders_changes", "curate_payments_changes", "rejected messages", jobs.ORDERS,
+     jobs.PAYMENTS, "verify_contract_rules", "profile_columns", "live_order_status_totals"],
 )
 def test_no_python_udf_or_nested_loop(spark, sf001, name):
-    plan = _plan(getattr(jobs, name)(spark, sf001))
+    # Merges and quarantine are looked at before they are written.
+    if name == "rejected messages":
+        rows = rejected_messages(jobs._messages(spark, sf001), jobs._contracts(spark, sf001))
+    else:
+        rows = jobs.merged(spark, sf001, name) if name in jobs.DAILY_TABLES else getattr(jobs, name)(spark, sf001)
+    plan = _plan(rows)
     for bad in ("BatchEvalPython", "ArrowEvalPython", "BroadcastNestedLoopJoin", "CartesianProduct"):
         assert bad not in plan
 
@@ -31,7 +37,7 @@ def test_message_scan_prunes_and_pushes(spark, sf001):
 
 
 def test_merge_does_not_shuffle_the_snapshot(spark, sf001):
-    plan = _plan(jobs.merge_orders_snapshot(spark, sf001))
+    plan = _plan(jobs.merged(spark, sf001, jobs.ORDERS))
     assert "BroadcastHashJoin" in plan and "LeftAnti" in plan
     # the only scan of the snapshot feeds the broadcast join directly, without an exchange
     snapshot_side = plan.split("BroadcastHashJoin")[1]
