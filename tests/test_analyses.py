@@ -10,7 +10,7 @@ from lakewright.operators.delta import altered_fields, apply_delta, snapshot_del
 from lakewright.operators.summaries import daily_summaries, profile_spans
 from lakewright.plans import analyses, jobs
 
-from messages import BASE_MS, contracts, envelope, frame, message
+from messages import BASE_MS, TOPICS, contracts, contracts_df, envelope, frame, message
 from rowcompare import assert_same
 
 
@@ -69,3 +69,16 @@ def test_altered_fields(spark):
     rows = [update(1, same, {"o": {"b": [1, None], "a": 1}, "id": 1}), update(2, {"n": 5, "N": "x", "o": {"a": 1}}, {"n": "5", "N": "x", "o": {"a": 2}, "new": ""}), update(3, None, {"id": 1})]
     found = altered_fields(frame(spark, rows + rows), cs["shopdb_orders"], cs).collect()
     assert sorted(tuple(r)[2:] for r in found) == [(2, "n", "5", "5"), (2, "new", None, ""), (2, "o", '{"a":1}', '{"a":2}')]
+
+
+def test_profiles_cover_all_files_of_the_messages(spark, tmp_path):
+    """Made-up orders of two days, in three files."""
+    rows = []
+    for i in range(6):
+        ms = 1_773_500_000_000 + 86_400_000 * (i % 2)
+        row = {"id": i, "amount": float(i), "created_at": ms}
+        rows.append(message(TOPICS["shopdb_orders"], f'{{"id":{i}}}', envelope("c", after=row, source={"ts_ms": ms, "file": "b.1", "pos": i}), i))
+    frame(spark, rows).repartition(3).write.parquet(f"{tmp_path}/change_messages.parquet")
+    contracts_df(spark).write.parquet(f"{tmp_path}/table_contracts.parquet")
+    found = analyses.profile_over_days(spark, str(tmp_path)).where("column_name = 'id'")
+    assert {r["row_count"] for r in found.collect()} == {3, 6}
