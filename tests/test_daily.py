@@ -8,11 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakewright.plans import jobs
-from lakewright.plans.daily import DailyRun, RunFailed, daily_pipeline
+from lakewright.plans.daily import DailyRun, RunFailed, daily_pipeline, decode_evenly
 from lakewright.session import work_dir
 from lakewright.sources.snapshots import read_published, snapshot_path, snapshot_publish
 from lakewright.sources.tables import read_table
 
+from messages import BASE_MS, TOPICS, contracts, envelope, frame, message
+
 
 def _rows(df):
     return sorted(map(tuple, df.collect()), key=repr)
@@ -105,3 +107,12 @@ def test_a_day_never_merges_onto_an_older_snapshot(spark, sf0001):
     assert not os.path.exists(snapshot_path(run.pool, contracts["shopdb_orders"], "2026-03-16"))
     for day in ("2026-03-14", "2026-03-15"):
         assert daily_pipeline(spark, msgs, contracts, run, day, "g").first()["is_success"]
+
+
+def test_messages_of_one_file_are_dealt_out(spark):
+    cs = contracts()
+    rows = [message(TOPICS["shopdb_orders"], f'{{"id":{i}}}', envelope("c", after={"id": i}, source={"ts_ms": BASE_MS}), i) for i in range(400)]
+    decoded = decode_evenly(frame(spark, rows).coalesce(1), cs["shopdb_orders"], cs).persist()
+    parts = [r["count"] for r in decoded.groupBy(F.spark_partition_id()).count().collect()]
+    decoded.unpersist()
+    assert sum(parts) == 400 and max(parts) <= 100
