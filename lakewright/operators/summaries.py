@@ -49,5 +49,6 @@ def profile_spans(summaries: DataFrame) -> DataFrame:
         F.max("maximum").alias("maximum"),
         F.kll_merge_agg_double("ranks").alias("ranks"),
     )
-    median = F.when(F.col("minimum").isNotNull(), F.kll_sketch_get_quantile_double("ranks", F.lit(0.5)))
+    # A sketch leaves out NaN, so it can be empty though there is a minimum.
+    median = F.when(F.kll_sketch_get_n_double("ranks") > 0, F.kll_sketch_get_quantile_double("ranks", F.lit(0.5)))
     return merged.withColumn("approx_median", median).drop("ranks")

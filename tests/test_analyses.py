@@ -82,3 +82,17 @@ def test_profiles_cover_all_files_of_the_messages(spark, tmp_path):
     contracts_df(spark).write.parquet(f"{tmp_path}/table_contracts.parquet")
     found = analyses.profile_over_days(spark, str(tmp_path)).where("column_name = 'id'")
     assert {r["row_count"] for r in found.collect()} == {3, 6}
+
+
+def test_a_log_without_rows_has_no_profiles(spark, tmp_path):
+    """The only message is a made-up one of the members."""
+    frame(spark, [message(TOPICS["public_members"], '{"id":1}', envelope("c", after={"id": 1}, source={"ts_ms": BASE_MS}), 1)]).write.parquet(f"{tmp_path}/change_messages.parquet")
+    contracts_df(spark).write.parquet(f"{tmp_path}/table_contracts.parquet")
+    assert analyses.profile_over_days(spark, str(tmp_path)).collect() == []
+
+
+def test_a_column_of_nan_has_no_median(spark):
+    c = contracts()["shopdb_orders"]
+    row = [F.lit("NaN" if f.name == "amount" else None).cast(f.dataType).alias(f.name) for f in c.snapshot_schema]
+    found = profile_spans(daily_summaries(spark.range(3).select(F.current_date().alias("day"), *row), c, "day"))
+    assert [r["approx_median"] for r in found.where("column_name = 'amount'").collect()] == [None]
