@@ -1,57 +1,111 @@
 """Toxicity by two Kneser-Ney models: one of toxic text, one of ordinary text.
 
-Both models count in how many different documents an expression occurs, discount each
-count, and hand the freed mass to one backoff distribution that they share. So a rare
-expression gets nearly the same likelihood from both and says little, while an expression
-of one class alone says much. A text is judged by its most toxic stretch of `span` words,
-by log-likelihoods per word: an insult in a long text isn't diluted.
+Both models give each word a likelihood after the word before it. Word pairs are counted by
+documents, each count is discounted, and the freed mass goes to the single words. These count in how
+many different pairs they stand, are discounted too, and hand their freed mass to such counts over both
+classes, which the models share. So a rare expression gets nearly the same likelihood from both and
+says little, while an expression of one class alone says much. Pairs of few documents are left to the
+single words: by chance, many of them stand in one class only. A text is judged by its most toxic
+stretch of `span` words, by log-likelihoods per word: an insult in a long text isn't diluted.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakewright.llm.text import ALPHANUMERIC, Words, keep_texts, per_text, sample_groups, small_batches
+from lakewright.llm.text import ALPHANUMERIC, Words, keep_texts, mix, per_text, sample_groups, small_batches
 
 DISCOUNT = 0.75
+#: Word pairs of fewer documents have no likelihood of their own.
+LEAST_DOCUMENTS = 12
+
+
+def _before(words: Words) -> np.ndarray:
+    """For each word, the hash of the word before it; 0 for the first of a text."""
+    before = np.concatenate([np.zeros(1, np.uint64), words.hashes])[:-1]
+    before[words.first[:-1][words.counts > 0]] = 0
+    return before
+
+
+def _pair(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return mix(before + np.uint64(1)) ^ word
+
+
+@dataclass
+class Ratios:
+    """Log-likelihood toxic minus ordinary by hash, in the order of the hashes."""
+
+    keys: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint64))
+    values: np.ndarray = field(default_factory=lambda: np.zeros(0))
+
+    @classmethod
+    def of(cls, keys: np.ndarray, values: np.ndarray) -> Ratios:
+        order = np.argsort(keys)
+        return cls(keys[order], values[order])
+
+    def find(self, keys: np.ndarray, missing: float) -> np.ndarray:
+        if not len(self.keys):
+            return np.full(len(keys), missing)
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[at] == keys, self.values[at], missing)
 
 
 @dataclass
 class ToxicityModel:
-    """ratio: for each word (by hash, sorted), log-likelihood toxic minus ordinary."""
+    """words, pairs: what they say where they stand; backoff: what a word says if it forms no known pair with the next."""
 
-    words: np.ndarray
-    ratio: np.ndarray
+    words: Ratios = field(default_factory=Ratios)
+    pairs: Ratios = field(default_factory=Ratios)
+    backoff: Ratios = field(default_factory=Ratios)
     unseen: float = 0.0
     span: int = 1
     slope: float = 1.0
     middle: float = 0.0
 
     @classmethod
-    def from_counts(cls, words: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray, span: int = 1) -> ToxicityModel:
-        """toxic, ordinary: the number of documents of each class that hold the word."""
-        order = np.argsort(words)
-        words, toxic, ordinary = words[order], toxic[order], ordinary[order]
-        backoff = 1 / (len(words) + 1)
-
-        def likelihood(n):
+    def from_counts(cls, words: pd.DataFrame, pairs: pd.DataFrame, span: int = 1) -> ToxicityModel:
+        """words: in how many different pairs each `word` stands, in `toxic`, `ordinary` and `all` texts.
+
+        pairs: the number of `toxic` and `ordinary` documents that hold `word` after `before`, and those of all
+        pairs with that `before` (`toxic_before`, `ordinary_before`).
+        """
+        # Half of the shared mass is spread evenly: with few examples, chance words would say too much.
+        shared = ((words["all"].to_numpy(float) + 1) / (words["all"].sum() + len(words) + 1) + 1 / (len(words) + 1)) / 2
+        place = pd.Index(words["word"]).get_indexer(pairs["word"])
+        first, group = np.unique(pairs["before"].to_numpy(np.int64), return_inverse=True)
+        single, double, rest, unseen = [], [], [], []
+        for kind in ("toxic", "ordinary"):
+            n = words[kind].to_numpy(float)
             free = (np.minimum(n, DISCOUNT).sum() + 1) / (n.sum() + 1)
-            return np.maximum(n - DISCOUNT, 0) / (n.sum() + 1) + free * backoff, free
-
-        (a, free_a), (b, free_b) = likelihood(toxic), likelihood(ordinary)
-        return cls(words, np.log(a / b), float(np.log(free_a / free_b)), span)
+            likelihood = np.maximum(n - DISCOUNT, 0) / (n.sum() + 1) + free * shared
+            kept, total = np.maximum(pairs[kind].to_numpy(float) - DISCOUNT, 0), pairs[f"{kind}_before"].to_numpy(float) + 1
+            share = kept / total
+            left = 1 - np.bincount(group, share, len(first))
+            single.append(np.log(likelihood))
+            double.append(np.log(share + left[group] * likelihood[place]))
+            rest.append(np.log(left))
+            unseen.append(np.log(free))
+        hashes = {c: pairs[c].to_numpy(np.int64).view(np.uint64) for c in ("before", "word")}
+        return cls(
+            Ratios.of(words["word"].to_numpy(np.int64).view(np.uint64), single[0] - single[1]),
+            Ratios.of(_pair(hashes["before"], hashes["word"]), double[0] - double[1]),
+            Ratios.of(first.view(np.uint64), rest[0] - rest[1]),
+            float(unseen[0] - unseen[1]),
+            span,
+        )
 
     def evidence(self, texts) -> np.ndarray:
         """For each text, the largest mean log-likelihood ratio of `span` words in a row."""
         words = Words(texts, ALPHANUMERIC, lower=True)
-        value = np.full(len(words), self.unseen)
-        if len(self.words):
-            at = np.minimum(np.searchsorted(self.words, words.hashes), len(self.words) - 1)
-            value = np.where(self.words[at] == words.hashes, self.ratio[at], self.unseen)
+        before = _before(words)
+        alone = self.words.find(words.hashes, self.unseen) + self.backoff.find(before, 0.0)
+        value = self.pairs.find(_pair(before, words.hashes), np.nan)
+        value = np.where(np.isnan(value), alone, value)
         sums = np.concatenate([[0], np.cumsum(value)])
         first, last = words.first[words.row], words.first[words.row + 1]
         end = np.minimum(np.arange(len(words)) + self.span, last)
@@ -107,13 +161,25 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = 12_000, span: i
         import pyarrow as pa
 
         for batch in small_batches(batches, "text"):
-            words, toxic = Words(batch["text"], ALPHANUMERIC, lower=True), np.array(batch["toxic"])
-            row, kind = np.unique(np.column_stack([words.row.astype(np.uint64), words.hashes]), axis=0).T if len(words) else np.zeros((2, 0), np.uint64)
-            yield pa.RecordBatch.from_arrays([pa.array(kind.view(np.int64) if len(kind) else kind.astype(np.int64)), pa.array(toxic[row.astype(np.int64)].astype(np.int64))], names=["word", "toxic"])
-
-    counted = texts.where("not calibrates").select("text", "toxic").mapInArrow(count, "word bigint, toxic bigint")
-    counts = counted.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("ordinary")).where("toxic + ordinary > 1").toPandas()
-    model = ToxicityModel.from_counts(counts["word"].to_numpy(np.int64).view(np.uint64), counts["toxic"].to_numpy(float), counts["ordinary"].to_numpy(float), span)
+            words, toxic = Words(batch["text"], ALPHANUMERIC, lower=True), np.array(batch["toxic"], np.int64)
+            before = _before(words)
+            # Each pair of words once for each text; the first place of a word counts its texts.
+            row, first = mix(words.row.astype(np.uint64)), np.zeros(len(words), np.int64)
+            first[np.unique(mix(words.hashes + row), return_index=True)[1]] = 1
+            _, once, pair = np.unique(mix(_pair(before, words.hashes) + row), return_index=True, return_inverse=True)
+            texts_of = np.bincount(pair, first, len(once)).astype(np.int64)
+            columns = before.view(np.int64)[once], words.hashes.view(np.int64)[once], toxic[words.row][once], texts_of
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["before", "word", "toxic", "first"])
+
+    counted = texts.where("not calibrates").select("text", "toxic").mapInArrow(count, "before bigint, word bigint, toxic bigint, first bigint")
+    pairs = counted.groupBy("before", "word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("ordinary"), F.sum("first").alias("first")).persist()
+    try:
+        words = pairs.groupBy("word").agg(F.count_if(F.col("toxic") > 0).alias("toxic"), F.count_if(F.col("ordinary") > 0).alias("ordinary"), F.count("*").alias("all"), F.sum("first").alias("documents"))
+        common = pairs.where(F.col("toxic") + F.col("ordinary") >= LEAST_DOCUMENTS)
+        totals = pairs.groupBy("before").agg(F.sum("toxic").alias("toxic_before"), F.sum("ordinary").alias("ordinary_before"))
+        model = ToxicityModel.from_counts(words.where("documents > 1").toPandas(), common.join(totals, "before").toPandas(), span)
+    finally:
+        pairs.unpersist()
 
     def weigh(batches):
         import pyarrow as pa

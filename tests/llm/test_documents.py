@@ -227,11 +227,24 @@ def test_classifiers_hold_on_unseen_documents(spark):
     assert named.join(docs, "doc_id").where("lang_pred != lang").count() == 0
 
 
+def test_words_are_toxic_in_pairs(spark):
+    """Made-up texts: both words are ordinary, and toxic only where one follows the other."""
+    rng = random.Random(6)
+    rows = []
+    for i in range(900):
+        words, toxic = rng.choices([f"w{n}" for n in range(40)], k=20), int(i % 3 == 0)
+        words[5:5] = ["blue", "frog"] if toxic else ["frog", "blue"]
+        rows.append((i, " ".join(words), toxic))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    scores = toxicity.toxicity(docs, toxicity.fit_toxicity(docs, docs.where("doc_id % 5 != 0").select("doc_id", "toxic")))
+    assert scores.join(docs, "doc_id").where("(score >= 0.5) != (toxic = 1)").count() == 0
+
+
 @pytest.mark.parametrize("low, high", [(3.7, 5.2), (0.1, 0.2), (50.0, 90.0)])
 def test_calibration_falls_between_the_classes(low, high):
     rng = np.random.default_rng(9)
     evidence = np.concatenate([rng.uniform(low - 0.9 * low, low, 4000), rng.uniform(high, 1.5 * high, 2800)])
-    model = toxicity.ToxicityModel(np.zeros(0, np.uint64), np.zeros(0))
+    model = toxicity.ToxicityModel()
     model.calibrate(evidence, np.repeat([0.0, 1.0], [4000, 2800]))
     assert low < model.middle < high and model.slope > 0
 
